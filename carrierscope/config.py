@@ -99,16 +99,19 @@ class Params:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by spark.checkpoint.dir.
+    """The cluster-wide folder for intermediate tables and checkpoints.
 
     Intermediate tables, streaming checkpoints and job outputs that must
-    survive a lost executor live under it. It must be set on the session.
+    survive a lost executor live under it: the folder named by
+    spark.checkpoint.dir (or the context's checkpoint folder), else a
+    `_carrierscope` folder in the session's warehouse location, which a
+    cluster configures as shared storage.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_carrierscope"
     return path.rstrip("/")
 
 

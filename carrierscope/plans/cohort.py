@@ -19,7 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrierscope.config import PRESETS, Params, Preset
-from carrierscope.operators.annotate import ANNOTATE_COHORT_SQL, annotate
+from carrierscope.operators.annotate import (
+    ANNOTATE_COHORT_SQL,
+    annotate,
+    annotation_counts,
+    cadd_percentile,
+    classify_rarity,
+    clean_annotations,
+    dedupe_annotations,
+    join_gene_lists,
+    join_pli,
+)
 from carrierscope.operators.controls import (
     _draw_sql,
     carrier_rate_by_draw,
@@ -180,6 +190,30 @@ def curate(hits: DataFrame, max_rate: float = 0.05, max_n: int = 5) -> DataFrame
 
 # Queries over a table folder.
 
+def annotation_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct annotation rows (cohort included) with their number of copies."""
+    return annotation_counts(Tables(spark, root).vep_annotations)
+
+
+def rarity_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Rarity at both thresholds for every annotation row, repeats kept."""
+    rows = clean_annotations(Tables(spark, root).vep_annotations)
+    return classify_rarity(rows).select("variant_key", "feature", "cohort", "rare1", "rare2")
+
+
+def cadd_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """CADD percentile of each distinct annotation row within cohort and chromosome."""
+    rows = clean_annotations(dedupe_annotations(Tables(spark, root).vep_annotations))
+    return cadd_percentile(rows).select("variant_key", "feature", "cohort", "chrom", "cadd_raw", "cadd_pct")
+
+
+def lookup_columns(spark: SparkSession, root: str) -> DataFrame:
+    """pLI and gene-list count attached to every annotation row, repeats kept."""
+    t = Tables(spark, root)
+    rows = join_gene_lists(join_pli(clean_annotations(t.vep_annotations), t.transcript_pli), t.gene_list_members)
+    return rows.select("feature", "gene", "cohort", "pli", "n_lists")
+
+
 def annotate_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Ranked annotation rows of both cohorts; the job writes them per cohort."""
     return CohortJob(spark, root).annotated

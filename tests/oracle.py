@@ -57,3 +57,23 @@ def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6):
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     bad = [(x, y) for x, y in zip(a, b) if x != y]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def assert_close_by_key(spark_df, expected: pd.DataFrame, key: list, value: str, rel_of_max: float = 1e-6):
+    """Same keys; `value` within rel_of_max of the largest |value| per group of key[:-1]."""
+    got = spark_df.toPandas()
+    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
+    assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
+    m = got.merge(expected, on=key, suffixes=("", "_exp"), how="outer", indicator=True)
+    assert (m["_merge"] == "both").all(), m[m["_merge"] != "both"].head()
+    groups = key[:-1]
+    top = m.groupby(groups)[value + "_exp"].transform(lambda s: s.abs().max()) if groups else m[value + "_exp"].abs().max()
+    err = (m[value] - m[value + "_exp"]).abs()
+    assert (err <= rel_of_max * top + 1e-12).all(), m[err > rel_of_max * top].head()
+    for c in got.columns:
+        if c not in key and c != value:
+            a, b = m[c], m[c + "_exp"]
+            if a.dtype.kind == "f":
+                assert ((a - b).abs() <= 1e-9 * (1 + b.abs())).all(), c
+            else:
+                assert (a.astype(str) == b.astype(str)).all(), c

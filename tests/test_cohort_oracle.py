@@ -5,42 +5,14 @@ import pytest
 from carrierscope.operators import annotate as A
 from carrierscope.operators import controls as C
 from carrierscope.plans import cohort as P
-from carrierscope.operators.annotate import annotation_counts
-from carrierscope.sources.tables import Tables
 from oracle import assert_same, data_dir, duck
 
 
-def _classify(spark, root):
-    from carrierscope.operators.annotate import clean_annotations, classify_rarity, af_name
-    from carrierscope.config import ALL_AF_COLUMNS
-
-    af = [c for c in ALL_AF_COLUMNS if c != "MAX_AF"]
-    rows = clean_annotations(Tables(spark, root).vep_annotations, af)
-    return classify_rarity(rows).select(
-        "variant_key", "feature", "cohort", "rare1", "rare2"
-    )
-
-
-def _percentile(spark, root):
-    from carrierscope.operators.annotate import clean_annotations, cadd_percentile, dedupe_annotations
-
-    rows = clean_annotations(dedupe_annotations(Tables(spark, root).vep_annotations))
-    return cadd_percentile(rows).select("variant_key", "feature", "cohort", "chrom", "cadd_raw", "cadd_pct")
-
-
-def _lookups(spark, root):
-    from carrierscope.operators.annotate import clean_annotations, join_pli, join_gene_lists
-
-    t = Tables(spark, root)
-    rows = join_gene_lists(join_pli(clean_annotations(t.vep_annotations), t.transcript_pli), t.gene_list_members)
-    return rows.select("feature", "gene", "cohort", "pli", "n_lists")
-
-
 CASES = [
-    ("dedupe", lambda s, r: annotation_counts(Tables(s, r).vep_annotations), A.DEDUPE_ANNOTATIONS_SQL),
-    ("rarity", _classify, A.CLASSIFY_RARITY_SQL),
-    ("percentile", _percentile, A.CADD_PERCENTILE_SQL),
-    ("lookups", _lookups, A.JOIN_LOOKUPS_SQL),
+    ("dedupe", P.annotation_row_counts, A.DEDUPE_ANNOTATIONS_SQL),
+    ("rarity", P.rarity_classes, A.CLASSIFY_RARITY_SQL),
+    ("percentile", P.cadd_percentiles, A.CADD_PERCENTILE_SQL),
+    ("lookups", P.lookup_columns, A.JOIN_LOOKUPS_SQL),
     ("annotate", P.annotate_cohort, A.ANNOTATE_COHORT_SQL),
     ("prioritize", P.prioritize_filter, P.PRIORITIZE_FILTER_SQL),
     ("carriers", P.carrier_table, P.JOIN_CARRIERS_SQL),
