@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierscope.config import PRESETS, Params, Preset
+from carrierscope.config import PRESETS, Params, Preset, new_run_dir
 from carrierscope.operators.annotate import (
     ANNOTATE_COHORT_SQL,
     annotate,
@@ -69,20 +69,26 @@ class CohortJob:
         params: Params = Params(),
         preset: Preset = PRESETS["current"],
         annotated: DataFrame | None = None,
+        vep: DataFrame | None = None,
     ):
+        """`vep` replaces the landed annotation table with rows of the same
+        layout from another source (for example annotated VCFs);
+        `annotated` supplies an already ranked table."""
         self.spark = spark
         self.t = Tables(spark, root)
         self.params = params
         self.preset = preset
         self._annotated = annotated
+        self._vep = vep
 
     @cached_property
     def annotated(self) -> DataFrame:
         if self._annotated is not None:
             return self._annotated
         p = self.params
+        vep = self._vep if self._vep is not None else self.t.vep_annotations
         return annotate(
-            self.t.vep_annotations, self.t.transcript_pli, self.t.gene_list_members,
+            vep, self.t.transcript_pli, self.t.gene_list_members,
             self.preset, p.rare1, p.rare2,
         )
 
@@ -160,6 +166,7 @@ class CohortJob:
         write_parquet(self.annotated, paths["ranked"], partition_by=("cohort",), sort_by=("chrom", "variant_key"))
         ranked = self.spark.read.parquet(paths["ranked"])
         job = CohortJob(self.spark, self.t.root, self.params, self.preset, annotated=ranked)
+        job.__dict__["draws"] = self.draws
         write_parquet(job.control_rates, paths["control_rates"])
         rates = self.spark.read.parquet(paths["control_rates"])
         write_parquet(job.rates_by_draw, paths["rates_by_draw"])
@@ -256,13 +263,33 @@ def gene_rates(spark: SparkSession, root: str) -> DataFrame:
 def prioritized_cases(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The flagship: runs the whole job into `out_dir` (a fresh folder under
     the shared directory if not given) and returns the final table."""
-    from carrierscope.config import new_run_dir
-
     out = out_dir or new_run_dir(spark, "prioritize_cohort")
     paths = CohortJob(spark, root).run(out)
     return spark.read.parquet(paths["final"])
 
 
+def prioritized_cases_legacy(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The older form: no deduplication, sixteen populations, five fixed gene
+    lists; the ranked table written by the first stage is the file the
+    second stage reads."""
+    out = out_dir or new_run_dir(spark, "prioritize_cohort_legacy")
+    paths = CohortJob(spark, root, preset=PRESETS["legacy"]).run(out)
+    return spark.read.parquet(paths["final"])
+
+
+def prioritized_cases_vcf(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The flagship run from annotated VCFs: CSQ entries become annotation
+    rows of each cohort with samples in the file, with the VCF population set,
+    seven gene lists and LOW impact also dropped from control rows."""
+    from carrierscope.sources.vcf import csq_annotation_table
+
+    t = Tables(spark, root)
+    vep = csq_annotation_table(t.text_lines, t.sample_roster)
+    out = out_dir or new_run_dir(spark, "prioritize_cohort_vcf")
+    paths = CohortJob(spark, root, preset=PRESETS["vcf"], vep=vep).run(out)
+    return spark.read.parquet(paths["final"])
+
+
 def curated_hits(spark: SparkSession, root: str) -> DataFrame:
     return CohortJob(spark, root).curated
 

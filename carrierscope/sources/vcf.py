@@ -178,3 +178,48 @@ def vcf_csq_table(text_lines: DataFrame) -> DataFrame:
         *[csq_field(src).alias(dst) for src, dst in CSQ_COLUMNS],
         *[csq_field(src).try_cast("double").alias(dst) for src, dst in CSQ_NUMERIC],
     )
+
+
+def _vcf_alt_for(csq_allele: F.Column, ref: F.Column, alts: F.Column) -> F.Column:
+    """The VCF ALT a CSQ allele stands for: itself when it is an ALT, the only
+    ALT of a biallelic record, else the ALT whose bases after the shared first
+    base equal it ('-' for a deletion)."""
+    trimmed = F.filter(
+        alts,
+        lambda a: (F.substring(a, 2, 1 << 20) == csq_allele)
+        | ((csq_allele == "-") & (F.length(a) < F.length(ref))),
+    )
+    return (
+        F.when(F.array_contains(alts, csq_allele), csq_allele)
+        .when(F.size(alts) == 1, F.get(alts, 0))
+        .otherwise(F.coalesce(F.get(trimmed, 0), F.get(alts, 0)))
+    )
+
+
+def csq_annotation_table(text_lines: DataFrame, roster: DataFrame) -> DataFrame:
+    """CSQ entries laid out as the annotator's tab table (same column names,
+    text values, '-' for missing) so the tabular jobs can run on VCF input.
+
+    Location is CHROM:POS and Allele is the VCF ALT of the entry, so keys
+    match VCF-style allele-count keys. Each entry appears once for every
+    cohort with a roster sample in the file's header.
+    """
+    from carrierscope.config import VEP_COLUMNS
+
+    f = F.col("_f")
+    entries = csq_entries(text_lines)
+    alts = F.split(F.get(f, 4), ",")
+    cols = {
+        "Uploaded_variation": F.concat_ws("_", F.get(f, 0), F.get(f, 1), F.concat(F.get(f, 3), F.lit("/"), F.get(f, 4))),
+        "Location": F.concat_ws(":", F.get(f, 0), F.get(f, 1)),
+        "Allele": _vcf_alt_for(csq_field("Allele"), F.get(f, 3), alts),
+    }
+    for name in VEP_COLUMNS:
+        if name not in cols:
+            cols[name] = F.coalesce(csq_field(name), F.lit("-"))
+    rows = entries.select("file_name", *[cols[c].alias(c) for c in VEP_COLUMNS])
+    samples = vcf_headers(text_lines).select("file_name", F.explode("samples").alias("sample_id"))
+    cohorts = samples.join(roster.select("sample_id", "cohort").distinct(), "sample_id").select(
+        "file_name", "cohort"
+    ).distinct()
+    return rows.join(cohorts, "file_name").drop("file_name")
