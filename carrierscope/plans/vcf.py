@@ -247,3 +247,21 @@ from sites s cross join smp
 left join firsts fi on s.chrom = fi.chrom and s.pos = fi.pos and s.ref = fi.ref and s.alt = fi.alt
   and smp.sample_id = fi.sample_id
 """
+
+
+def normalize_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Trimmed per-ALT records. The landed tables hold no reference sequence,
+    so left alignment (which `operators.prepare.normalize_variants` does when
+    given genome tiles) is not applied and the REF check is null."""
+    from carrierscope.operators.prepare import normalize_variants as normalize
+
+    return normalize(vcf.read_vcf_sites(_lines(spark, root)))
+
+
+def prepare_variants(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Cohort calls from the landed VCF batches, written as Parquet."""
+    from carrierscope.operators.prepare import prepare_variants as prepare
+
+    path = (out_dir or new_run_dir(spark, "prepare_variants")) + "/calls"
+    write_parquet(prepare(_lines(spark, root)), path, sort_by=("chrom", "pos"))
+    return spark.read.parquet(path)
