@@ -188,13 +188,24 @@ def annotate(
     preset: Preset = PRESETS["current"],
     t1: float = 0.01,
     t2: float = 0.05,
+    stage_dir: str | None = None,
 ) -> DataFrame:
-    """The whole enrichment chain for every cohort and chromosome at once."""
+    """The whole enrichment chain for every cohort and chromosome at once.
+
+    The percentile reads the deduplicated rows twice (score counts, and the
+    rows the ranks join back to). With `stage_dir`, the narrow enriched rows
+    are written there once and both reads scan that table, so the
+    whole-row distinct - the widest shuffle of the job - runs once, and the
+    stored table cuts the lineage for recovery.
+    """
     raw = dedupe_annotations(vep) if preset.dedupe else vep.select(*RAW_COLUMNS)
     rows = clean_annotations(raw, preset.af_columns)
     rows = join_pli(rows, pli)
     rows = join_gene_lists(rows, members, preset.gene_lists)
     rows = classify_rarity(rows, t1, t2)
+    if stage_dir is not None:
+        rows.write.mode("overwrite").parquet(stage_dir)
+        rows = vep.sparkSession.read.parquet(stage_dir)
     rows = cadd_percentile(rows)
     return rows.select(*ANNOTATED_COLUMNS)
 

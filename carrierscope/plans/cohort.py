@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from carrierscope.config import PRESETS, Params, Preset, new_run_dir
 from carrierscope.operators.annotate import (
     ANNOTATE_COHORT_SQL,
+    ANNOTATED_COLUMNS,
     annotate,
     annotation_counts,
     cadd_percentile,
@@ -70,16 +71,20 @@ class CohortJob:
         preset: Preset = PRESETS["current"],
         annotated: DataFrame | None = None,
         vep: DataFrame | None = None,
+        work_dir: str | None = None,
     ):
         """`vep` replaces the landed annotation table with rows of the same
         layout from another source (for example annotated VCFs);
-        `annotated` supplies an already ranked table."""
+        `annotated` supplies an already ranked table. With `work_dir` (on
+        shared storage) the enriched rows and the ranked table are written
+        there once and later stages read them back."""
         self.spark = spark
         self.t = Tables(spark, root)
         self.params = params
         self.preset = preset
         self._annotated = annotated
         self._vep = vep
+        self.work_dir = work_dir.rstrip("/") if work_dir else None
 
     @cached_property
     def annotated(self) -> DataFrame:
@@ -87,10 +92,16 @@ class CohortJob:
             return self._annotated
         p = self.params
         vep = self._vep if self._vep is not None else self.t.vep_annotations
-        return annotate(
+        stage = f"{self.work_dir}/enriched" if self.work_dir else None
+        ranked = annotate(
             vep, self.t.transcript_pli, self.t.gene_list_members,
-            self.preset, p.rare1, p.rare2,
+            self.preset, p.rare1, p.rare2, stage_dir=stage,
         )
+        if self.work_dir is None:
+            return ranked
+        path = f"{self.work_dir}/ranked"
+        write_parquet(ranked, path, partition_by=("cohort",), sort_by=("chrom", "variant_key"))
+        return self.spark.read.parquet(path).select(*ANNOTATED_COLUMNS)
 
     @cached_property
     def prioritized(self) -> DataFrame:
@@ -150,9 +161,9 @@ class CohortJob:
     def run(self, out_dir: str) -> dict[str, str]:
         """Write every output of the job under `out_dir`; returns their paths.
 
-        The ranked table is written first and read back, which cuts the
-        lineage: later stages and a rerun restart from it, not from the raw
-        annotation scan.
+        The ranked table (one folder per cohort) is written first and read
+        back, which cuts the lineage: later stages and a rerun restart from
+        it, not from the raw annotation scan.
         """
         out = out_dir.rstrip("/")
         paths = {
@@ -163,10 +174,9 @@ class CohortJob:
             "final": f"{out}/final",
             "final_tsv": f"{out}/final_tsv",
         }
-        write_parquet(self.annotated, paths["ranked"], partition_by=("cohort",), sort_by=("chrom", "variant_key"))
-        ranked = self.spark.read.parquet(paths["ranked"])
-        job = CohortJob(self.spark, self.t.root, self.params, self.preset, annotated=ranked)
-        job.__dict__["draws"] = self.draws
+        job = CohortJob(self.spark, self.t.root, self.params, self.preset, vep=self._vep, work_dir=out)
+        if self._annotated is not None:
+            job._annotated = self._annotated
         write_parquet(job.control_rates, paths["control_rates"])
         rates = self.spark.read.parquet(paths["control_rates"])
         write_parquet(job.rates_by_draw, paths["rates_by_draw"])
@@ -197,6 +207,11 @@ def curate(hits: DataFrame, max_rate: float = 0.05, max_n: int = 5) -> DataFrame
 
 # Queries over a table folder.
 
+def staged_job(spark: SparkSession, root: str, name: str, **kw) -> CohortJob:
+    """A job whose intermediate tables go to a fresh folder under the shared directory."""
+    return CohortJob(spark, root, work_dir=new_run_dir(spark, name), **kw)
+
+
 def annotation_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct annotation rows (cohort included) with their number of copies."""
     return annotation_counts(Tables(spark, root).vep_annotations)
@@ -223,11 +238,11 @@ def lookup_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def annotate_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Ranked annotation rows of both cohorts; the job writes them per cohort."""
-    return CohortJob(spark, root).annotated
+    return staged_job(spark, root, "annotate_cohort").annotated
 
 
 def prioritize_filter(spark: SparkSession, root: str) -> DataFrame:
-    return CohortJob(spark, root).prioritized.select(
+    return staged_job(spark, root, "prioritize_filter").prioritized.select(
         "cohort", "variant_key", "feature", "gene", "symbol", "impact", "rare2", "pli",
         "cadd_pct", "n_lists",
     )
@@ -235,7 +250,7 @@ def prioritize_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def carrier_table(spark: SparkSession, root: str) -> DataFrame:
     """Prioritised rows of each cohort joined to that cohort's carriers."""
-    return CohortJob(spark, root).carrier_hits.select(
+    return staged_job(spark, root, "join_carriers").carrier_hits.select(
         "cohort", "variant_key", "feature", "symbol", "sample_id", "alt_count"
     )
 
@@ -245,11 +260,11 @@ def control_draws(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rates_by_draw(spark: SparkSession, root: str) -> DataFrame:
-    return CohortJob(spark, root).rates_by_draw
+    return staged_job(spark, root, "carrier_rate_by_draw").rates_by_draw
 
 
 def case_hits_with_control_share(spark: SparkSession, root: str) -> DataFrame:
-    job = CohortJob(spark, root)
+    job = staged_job(spark, root, "join_control_rate")
     cases = job.cohort_hits("case").select("variant_key", "feature", "symbol", "sample_id")
     return join_control_rate(cases, job.exact_rates, "rate").select(
         "variant_key", "feature", "symbol", "sample_id", "rate"
@@ -257,7 +272,7 @@ def case_hits_with_control_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gene_rates(spark: SparkSession, root: str) -> DataFrame:
-    return CohortJob(spark, root).control_rates
+    return staged_job(spark, root, "control_gene_rates").control_rates
 
 
 def prioritized_cases(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -290,8 +305,13 @@ def prioritized_cases_vcf(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.parquet(paths["final"])
 
 
-def curated_hits(spark: SparkSession, root: str) -> DataFrame:
-    return CohortJob(spark, root).curated
+def curated_hits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Curated case hits, also written as a headed TSV (missing as NA)."""
+    out = out_dir or new_run_dir(spark, "curate_hits")
+    curated = CohortJob(spark, root, work_dir=out).curated
+    write_parquet(curated, f"{out}/curated")
+    write_tsv(spark.read.parquet(f"{out}/curated"), f"{out}/curated_tsv")
+    return spark.read.parquet(f"{out}/curated")
 
 
 # Reference SQL (DuckDB, tables as views).

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carrierscope.operators import report as R
-from carrierscope.plans.cohort import CURATE_HITS_SQL, CohortJob
+from carrierscope.plans.cohort import CURATE_HITS_SQL, curated_hits
 
 
 def _hits(spark: SparkSession, root: str) -> DataFrame:
-    return CohortJob(spark, root).curated
+    """The curated hits, written once and read back for the summary."""
+    return curated_hits(spark, root)
 
 
 def cohort_summary(spark: SparkSession, root: str) -> DataFrame:
