@@ -65,6 +65,12 @@ def rank_genes(spark: SparkSession, root: str) -> DataFrame:
     return R.rank_genes(R.shared_genes(_hits(spark, root)))
 
 
+def high_burden_genes(spark: SparkSession, root: str) -> DataFrame:
+    """Genes with more than 20 distinct (variant, sample) pairs over HIGH,
+    MODERATE and LOW curated hits: the gene list of the segment study."""
+    return R.gene_burden(_hits(spark, root), ("HIGH", "MODERATE", "LOW"), min_total=20)
+
+
 # Reference SQL (DuckDB, tables as views).
 
 _H = f"with hits as ({CURATE_HITS_SQL})\n"
@@ -106,6 +112,18 @@ _BURDEN = """
 )
 """
 
+HIGH_BURDEN_GENES_SQL = _H + """
+, p as (select distinct gene, impact, variant_key, sample_id from hits where impact in ('HIGH', 'MODERATE', 'LOW'))
+, b as (
+  select gene, nullif(count(*) filter (where impact = 'HIGH'), 0) as high,
+         nullif(count(*) filter (where impact = 'MODERATE'), 0) as moderate,
+         nullif(count(*) filter (where impact = 'LOW'), 0) as low
+  from p group by 1
+)
+select gene, high, moderate, low, (coalesce(high, 0) + coalesce(moderate, 0) + coalesce(low, 0))::bigint as total
+from b where coalesce(high, 0) + coalesce(moderate, 0) + coalesce(low, 0) > 20
+"""
+
 GENE_BURDEN_SQL = _H + _BURDEN + """
 select gene, high, moderate, (coalesce(high, 0) + coalesce(moderate, 0))::bigint as total from b
 """

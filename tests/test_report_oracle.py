@@ -17,6 +17,7 @@ CASES = [
     ("shared_genes", P.shared_genes, P.SHARED_GENES_SQL),
     ("gene_sample_matrix", P.gene_sample_matrix, P.GENE_SAMPLE_MATRIX_SQL),
     ("rank_genes", P.rank_genes, P.RANK_GENES_SQL),
+    ("high_burden_genes", P.high_burden_genes, P.HIGH_BURDEN_GENES_SQL),
 ]
 
 
