@@ -4,6 +4,7 @@ from carrierscope.functions.columns import (
     dash_null,
     numeric_or_zero,
     ratio_half_up,
+    to_number,
     strip_chr,
     variant_key,
     chrom_of_key,
@@ -17,6 +18,7 @@ from carrierscope.functions.columns import (
 __all__ = [
     "dash_null",
     "numeric_or_zero",
+    "to_number",
     "ratio_half_up",
     "strip_chr",
     "variant_key",

@@ -28,8 +28,25 @@ def dash_null(c: Column | str) -> Column:
 
 
 def numeric_or_zero(c: Column | str) -> Column:
-    """Text read as a double; missing, '-' or non-numeric text becomes 0.0."""
-    return F.coalesce(_col(c).try_cast("double"), F.lit(0.0))
+    """Text read as a double; missing, '-' or non-numeric text becomes 0.0.
+
+    The annotator's missing marker '-' is by far the most common value of
+    the frequency columns; testing for it first keeps those values off the
+    cast's slow failure path.
+    """
+    c = _col(c)
+    return (
+        F.when(c.isNull() | (c == "-") | (c == ""), F.lit(0.0))
+        .otherwise(F.coalesce(c.try_cast("double"), F.lit(0.0)))
+    )
+
+
+def to_number(c: Column | str, type_name: str = "double") -> Column:
+    """Text as a number, null for empty, '.' or '-' (the missing markers of
+    VCF and annotator text) and for other non-numeric text. Missing markers
+    are tested before the cast, which is slow on text it rejects."""
+    c = _col(c)
+    return F.when(~(c.isin("", ".", "-")), c.try_cast(type_name))
 
 
 def ratio_half_up(num: Column, den: Column, digits: int = 3) -> Column:
@@ -55,7 +72,7 @@ def chrom_of_key(key: Column | str) -> Column:
 
 
 def pos_of_key(key: Column | str) -> Column:
-    return F.split_part(_col(key), F.lit(":"), F.lit(2)).try_cast("long")
+    return to_number(F.split_part(_col(key), F.lit(":"), F.lit(2)), "long")
 
 
 def alt_of_key(key: Column | str) -> Column:
@@ -76,7 +93,7 @@ def impact_rank(c: Column | str) -> Column:
 def chrom_order(c: Column | str) -> Column:
     """Sort rank of a contig: 1-22 numerically, then X, Y, M/MT, others, '*' last."""
     c = strip_chr(c)
-    n = c.try_cast("int")
+    n = F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
     return (
         F.when(c == "*", F.lit(1000))
         .when(n.isNotNull(), n)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carrierscope.functions import chrom_order
+from carrierscope.functions import chrom_order, to_number
 
 SORT_KEYS = ("_co", "pos", "qname", "flag", "sample_id")
 _LOCAL_BITS = 33
@@ -28,8 +28,8 @@ def reference_length(cigar: F.Column) -> F.Column:
 def five_prime(pos: F.Column, cigar: F.Column, reverse: F.Column) -> F.Column:
     """Unclipped 5' end: pos minus the leading soft clip on the forward strand;
     pos + reference length + trailing soft clip - 1 on the reverse strand."""
-    lead = F.coalesce(F.regexp_extract(cigar, r"^(\d+)S", 1).try_cast("long"), F.lit(0))
-    trail = F.coalesce(F.regexp_extract(cigar, r"(\d+)S$", 1).try_cast("long"), F.lit(0))
+    lead = F.coalesce(to_number(F.regexp_extract(cigar, r"^(\d+)S", 1), "long"), F.lit(0))
+    trail = F.coalesce(to_number(F.regexp_extract(cigar, r"(\d+)S$", 1), "long"), F.lit(0))
     return F.when(reverse, pos + reference_length(cigar) + trail - 1).otherwise(pos - lead)
 
 

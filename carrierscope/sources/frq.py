@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrierscope.functions import to_number
+
 
 def frq_lines(text_lines: DataFrame) -> DataFrame:
     """Data lines of `.frq.count` files with at least six fields, split on tabs."""
@@ -37,7 +39,7 @@ def convert_frq_counts(text_lines: DataFrame, all_alts: bool = False) -> DataFra
     return lines.select(
         F.concat(F.get(f, 0), F.lit(":"), F.get(f, 1), F.lit(":/"), F.substring_index("_a", ":", 1)).alias("key"),
         F.substring_index("file_name", ".", 1).alias("sample_id"),
-        F.substring_index("_a", ":", -1).try_cast("int").alias("alt_count"),
+        to_number(F.substring_index("_a", ":", -1), "int").alias("alt_count"),
     )
 
 

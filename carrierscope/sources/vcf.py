@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrierscope.functions import to_number
+
 # CSQ fields the annotation table is built from, as named in the CSQ header.
 CSQ_COLUMNS = (
     ("Allele", "allele"), ("Consequence", "consequence"), ("IMPACT", "impact"),
@@ -70,11 +72,11 @@ def _site_columns() -> list:
     f = F.col("_f")
     return [
         F.get(f, 0).alias("chrom"),
-        F.get(f, 1).try_cast("long").alias("pos"),
+        to_number(F.get(f, 1), "long").alias("pos"),
         F.nullif(F.get(f, 2), F.lit(".")).alias("id"),
         F.get(f, 3).alias("ref"),
         F.split(F.get(f, 4), ",").alias("alts"),
-        F.get(f, 5).try_cast("double").alias("qual"),
+        to_number(F.get(f, 5)).alias("qual"),
         F.get(f, 6).alias("filter"),
     ]
 
@@ -105,9 +107,9 @@ def parse_genotype(sample_field: F.Column) -> dict:
     return {
         "gt": F.when(no_call, F.lit(None)).otherwise(F.transform(alleles, lambda a: a.try_cast("int"))),
         "phased": gt_text.contains("|"),
-        "dp": F.get(parts, 1).try_cast("int"),
+        "dp": to_number(F.get(parts, 1), "int"),
         "gl": F.when((gl_text.isNull()) | (gl_text == "."), F.lit(None)).otherwise(
-            F.transform(F.split(gl_text, ","), lambda x: x.try_cast("double"))
+            F.transform(F.split(gl_text, ","), lambda x: to_number(x))
         ),
         "gt_text": gt_text,
     }
@@ -176,7 +178,7 @@ def vcf_csq_table(text_lines: DataFrame) -> DataFrame:
         F.concat_ws(":", F.get(f, 0), F.get(f, 1)).alias("location"),
         F.get(f, 4).alias("alt"),
         *[csq_field(src).alias(dst) for src, dst in CSQ_COLUMNS],
-        *[csq_field(src).try_cast("double").alias(dst) for src, dst in CSQ_NUMERIC],
+        *[to_number(csq_field(src)).alias(dst) for src, dst in CSQ_NUMERIC],
     )
 
 
