@@ -305,13 +305,20 @@ def prioritized_cases_vcf(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.parquet(paths["final"])
 
 
+def curated_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Curated case hits written once as Parquet and read back, so summaries
+    that read them several times do not rerun the job."""
+    out = out_dir or new_run_dir(spark, "curated")
+    write_parquet(CohortJob(spark, root, work_dir=out).curated, f"{out}/curated")
+    return spark.read.parquet(f"{out}/curated")
+
+
 def curated_hits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Curated case hits, also written as a headed TSV (missing as NA)."""
     out = out_dir or new_run_dir(spark, "curate_hits")
-    curated = CohortJob(spark, root, work_dir=out).curated
-    write_parquet(curated, f"{out}/curated")
-    write_tsv(spark.read.parquet(f"{out}/curated"), f"{out}/curated_tsv")
-    return spark.read.parquet(f"{out}/curated")
+    curated = curated_table(spark, root, out)
+    write_tsv(curated, f"{out}/curated_tsv")
+    return curated
 
 
 # Reference SQL (DuckDB, tables as views).

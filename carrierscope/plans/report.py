@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carrierscope.operators import report as R
-from carrierscope.plans.cohort import CURATE_HITS_SQL, curated_hits
+from carrierscope.plans.cohort import CURATE_HITS_SQL, curated_table
 
 
 def _hits(spark: SparkSession, root: str) -> DataFrame:
     """The curated hits, written once and read back for the summary."""
-    return curated_hits(spark, root)
+    return curated_table(spark, root)
 
 
 def cohort_summary(spark: SparkSession, root: str) -> DataFrame:

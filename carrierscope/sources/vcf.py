@@ -42,15 +42,29 @@ def vcf_records(text_lines: DataFrame) -> DataFrame:
     )
 
 
+def _known_csq_fields() -> tuple[str, ...]:
+    from carrierscope.config import VEP_COLUMNS
+
+    names = [src for src, _ in CSQ_COLUMNS + CSQ_NUMERIC] + list(VEP_COLUMNS)
+    return tuple(dict.fromkeys(names))
+
+
 def vcf_headers(text_lines: DataFrame) -> DataFrame:
-    """One row per file: sample names (from '#CHROM', tenth field on) and CSQ field names."""
+    """One row per file: sample names (from '#CHROM', tenth field on), CSQ
+    field names, and `csq_ix`, the 1-based position of every CSQ field the
+    operators read (0 if the file lacks it). Locating fields once per file
+    keeps the per-entry work to an array access."""
     heads = vcf_lines(text_lines).where(F.col("line").startswith("#"))
     samples = heads.where(F.col("line").startswith("#CHROM")).select(
         "file_name", F.slice(F.split("line", "\t"), 10, 1 << 20).alias("samples")
     )
+    names = F.split(F.regexp_extract("line", r"Format: ([^\"]*)", 1), r"\|")
     csq = heads.where(F.col("line").startswith("##INFO=<ID=CSQ,")).select(
         "file_name",
-        F.split(F.regexp_extract("line", r"Format: ([^\"]*)", 1), r"\|").alias("csq_fields"),
+        names.alias("csq_fields"),
+        F.struct(*[F.array_position(names, F.lit(n)).cast("int").alias(n) for n in _known_csq_fields()]).alias(
+            "csq_ix"
+        ),
     )
     return samples.join(csq, "file_name", "full")
 
@@ -151,20 +165,25 @@ def csq_entries(text_lines: DataFrame) -> DataFrame:
     recs = vcf_records(text_lines).withColumn("_csq", csq_text(F.get(F.col("_f"), 7))).where(
         F.col("_csq").isNotNull()
     )
-    heads = vcf_headers(text_lines).select("file_name", "csq_fields")
+    heads = vcf_headers(text_lines).select("file_name", "csq_fields", "csq_ix")
     return recs.join(heads, "file_name").select(
         "file_name",
         "line_no",
         "_f",
         "csq_fields",
+        "csq_ix",
         F.posexplode(F.split("_csq", ",")).alias("csq_index", "_entry"),
     ).withColumn("_e", F.split("_entry", r"\|", -1))
 
 
 def csq_field(name: str) -> F.Column:
-    """A named CSQ field of the entry (empty is null), located through the file's header."""
-    idx = F.array_position(F.col("csq_fields"), F.lit(name))
-    return F.nullif(F.when(idx > 0, F.get(F.col("_e"), (idx - 1).cast("int"))), F.lit(""))
+    """A named CSQ field of the entry (empty is null), at the position the
+    file's header gives it."""
+    if name in _known_csq_fields():
+        idx = F.col("csq_ix")[name]
+    else:
+        idx = F.array_position(F.col("csq_fields"), F.lit(name)).cast("int")
+    return F.nullif(F.get(F.col("_e"), idx - 1), F.lit(""))
 
 
 def vcf_csq_table(text_lines: DataFrame) -> DataFrame:
