@@ -143,11 +143,14 @@ def restrict_regions(records: DataFrame, targets: DataFrame, chroms, bin_size: i
 
 def candidate_gene_calls(ann: DataFrame, members: DataFrame, counts: DataFrame, roster: DataFrame) -> DataFrame:
     """Distinct annotation rows of candidate genes joined to every roster
-    sample's distinct count row (any count) for the variant, per cohort."""
+    sample's distinct count row (any count) for the variant, per cohort.
+
+    The candidate list is a small dimension: rows outside it are dropped by
+    the semi-join before the whole-row distinct shuffles anything."""
     from carrierscope.functions import dash_null, variant_key
 
     genes = members.where(F.col("list_name") == "Candidate").select(F.col("gene").alias("Gene")).distinct()
-    rows = ann.distinct().join(genes, "Gene", "left_semi").select(
+    rows = ann.join(genes, "Gene", "left_semi").distinct().select(
         "cohort",
         variant_key("Location", "Allele").alias("variant_key"),
         F.col("Gene").alias("gene"),
