@@ -40,8 +40,9 @@ def base_quality_sum(qual: F.Column) -> F.Column:
     )
 
 
-def mark_duplicates(reads: DataFrame) -> DataFrame:
-    """Duplicate flag for every primary mapped read whose mate is one too.
+def mark_duplicates(reads: DataFrame, drop: bool = False) -> DataFrame:
+    """Duplicate flag for every primary mapped read whose mate is one too
+    (with `drop`, only the kept reads, without the flag).
 
     Mates pair by (sample_id, qname). A pair's signature is the sample and
     the ordered (chrom, 5' end, strand) of both reads; within a signature the
@@ -79,7 +80,10 @@ def mark_duplicates(reads: DataFrame) -> DataFrame:
     flagged = pairs.join(best, sig).select(
         "sample_id", "qname", (F.col("qname") != F.col("_best.qname")).alias("duplicate")
     )
-    return ends.join(flagged, ["sample_id", "qname"]).select("sample_id", "qname", "flag", "duplicate")
+    out = ends.join(flagged, ["sample_id", "qname"]).select("sample_id", "qname", "flag", "duplicate")
+    if drop:
+        out = out.where(~F.col("duplicate")).drop("duplicate")
+    return out
 
 
 def sort_by_position(reads: DataFrame, work_path: str) -> DataFrame:
