@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -95,7 +95,6 @@ class Params:
     discard_rate: float = 0.5
     max_control_rate: float = 0.05
     max_variants_per_gene: int = 5
-    extra: dict = field(default_factory=dict, compare=False)
 
 
 def shared_dir(spark: SparkSession) -> str:
