@@ -75,27 +75,33 @@ def _bins(lo: F.Column, hi: F.Column, size: int) -> F.Column:
     return F.explode(F.sequence(F.floor(lo / size), F.floor(hi / size))).alias("_bin")
 
 
-def check_no_overlap(ranges: DataFrame, what: str = "ranges") -> DataFrame:
-    """The ranges with a `label` that fails the job when two ranges of one
-    chromosome overlap (closed intervals). The check runs inside the plan,
-    over the range table only."""
+def overlapping_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges (closed intervals) that start at or before the end of an earlier
+    range of the same chromosome. The window runs over the range table only."""
     from pyspark.sql import Window
 
     w = Window.partitionBy("chrom").orderBy("start", "end")
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    return ranges.withColumn(
-        "label",
-        F.when(
-            prev_end >= F.col("start"),
-            F.raise_error(F.concat(F.lit(f"overlapping {what} on chromosome "), F.col("chrom"))),
-        ).otherwise(F.col("label")),
-    )
+    return ranges.withColumn("_prev_end", prev_end).where(F.col("_prev_end") >= F.col("start"))
+
+
+def check_no_overlap(ranges: DataFrame, what: str = "ranges") -> DataFrame:
+    """Fail when two ranges of one chromosome overlap; returns the ranges.
+
+    The check is its own small job over the range table, run before the
+    lookup is built, so no later projection or join elimination can skip it.
+    """
+    bad = overlapping_ranges(ranges).select("chrom", "start", "end").limit(1).collect()
+    if bad:
+        r = bad[0]
+        raise ValueError(f"overlapping {what} on chromosome {r.chrom} at {r.start}-{r.end}")
+    return ranges
 
 
 def range_lookup(points: DataFrame, ranges: DataFrame, bin_size: int = BIN) -> DataFrame:
     """(chrom, pos, shard): the label of the closed range [start, end] holding
     each point on its chromosome, null in a gap. A repeated identical range
-    counts once; ranges that truly overlap fail the job."""
+    counts once; ranges that truly overlap raise ValueError."""
     r = check_no_overlap(ranges.select(strip_chr("chrom").alias("chrom"), "start", "end", "label").distinct())
     rb = r.select("chrom", "start", "end", "label", _bins(F.col("start"), F.col("end"), bin_size))
     pts = points.withColumn("_bin", F.floor(F.col("pos") / bin_size))

@@ -34,24 +34,19 @@ def test_matches_reference_sql(spark, folder, name, query, sql):
 
 def test_odd_shards_fail(spark):
     """The odd tables list a one-base range inside a shard of chromosome 3."""
-    from pyspark.errors import PySparkException
-
-    with pytest.raises(PySparkException):
-        L.range_lookup(spark, data_dir("odd")).collect()
+    with pytest.raises(ValueError):
+        L.range_lookup(spark, data_dir("odd")).count()
 
 
 def test_overlapping_ranges_fail(spark):
-    from pyspark.errors import PySparkException
-    from pyspark.sql.utils import CapturedException
-
     from carrierscope.operators.lookups import range_lookup
 
     points = spark.createDataFrame([("1", 150)], "chrom string, pos long")
     ranges = spark.createDataFrame(
         [("1", 1, 200, "a"), ("1", 200, 300, "b")], "chrom string, start long, `end` long, label string"
     )
-    with pytest.raises((PySparkException, CapturedException)):
-        range_lookup(points, ranges).collect()
+    with pytest.raises(ValueError):
+        range_lookup(points, ranges).count()
 
 
 def test_range_lookup_gaps_and_edges(spark):
