@@ -232,3 +232,34 @@ select scope, sample_id, symbol, class, count(*) as n from (
   union all select case when m > 1 then 'shared' else 'private' end, * from m
 ) group by 1, 2, 3, 4
 """
+
+
+def write_reports(curated: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write every curated-hit summary from one stored curated table.
+
+    This is the production fan-out: the curation job runs once, its table is
+    read by each summary (each a small aggregate), and every result lands as
+    a headed TSV under `out_dir/<name>`.
+    """
+    from carrierscope.sources.sinks import write_tsv
+
+    burden = R.gene_burden(curated)
+    shared = R.shared_genes(curated)
+    tables = {
+        "cohort_report": R.cohort_report(curated),
+        "multi_hit_genes": R.multi_hit_genes(curated),
+        "gene_burden": burden,
+        "burden_distribution": R.burden_distribution(burden),
+        "variants_per_sample": R.variants_per_sample(curated),
+        "genes_by_list_count": R.genes_by_list_count(curated),
+        "consequence_spectrum": R.consequence_spectrum(curated),
+        "features_per_sample": R.features_per_sample(curated),
+        "score_density": R.score_density(curated),
+        "score_profile": R.score_profile(curated),
+        "shared_genes": shared,
+        "gene_sample_matrix": R.gene_sample_matrix(curated),
+        "rank_genes": R.rank_genes(shared),
+        "high_burden_genes": R.gene_burden(curated, ("HIGH", "MODERATE", "LOW"), min_total=20),
+    }
+    out = out_dir.rstrip("/")
+    return {name: write_tsv(df, f"{out}/{name}") for name, df in tables.items()}

@@ -40,3 +40,16 @@ def test_score_density(spark, folder):
     root = data_dir(folder)
     got = P.score_density(spark, root)
     assert_close_by_key(got, duck(root, P.SCORE_DENSITY_SQL), ["score", "impact", "point"], "density", 1e-6)
+
+
+def test_write_reports_fans_out_from_one_table(spark):
+    import os
+    import tempfile
+
+    from carrierscope.plans.cohort import curated_table
+
+    out = tempfile.mkdtemp(prefix="reports-")
+    paths = P.write_reports(curated_table(spark, data_dir("sf0.01")), out)
+    assert len(paths) == 14 and all(os.path.isdir(p) for p in paths.values())
+    back = spark.read.option("sep", "\t").option("header", True).csv(paths["variants_per_sample"])
+    assert back.count() == P.variants_per_sample(spark, data_dir("sf0.01")).count()
