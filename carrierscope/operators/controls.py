@@ -1,6 +1,6 @@
 """Seeded control resampling and control carrier rates.
 
-The reference procedure draws `iterations` random sets of `n` controls and,
+The resampling procedure draws `iterations` random sets of `n` controls and,
 per gene symbol, averages the share of each draw that carries a prioritised
 variant. Re-reading the carriers once per draw is loop-invariant work; here
 the carriers are joined once and weighted by how often each control was drawn:
