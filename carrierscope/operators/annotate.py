@@ -210,7 +210,7 @@ def annotate(
     return rows.select(*ANNOTATED_COLUMNS)
 
 
-# Reference SQL (DuckDB, tables as views) for the queries of this module.
+# The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.
 
 _KEYED_SQL = """
   select *, regexp_replace(Location, '^chr', '') || ':/' || Allele as variant_key,

@@ -321,7 +321,7 @@ def curated_hits(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return curated
 
 
-# Reference SQL (DuckDB, tables as views).
+# The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.
 
 _PRIORITIZED_SQL = f"""
   select * from ({ANNOTATE_COHORT_SQL})

@@ -46,7 +46,7 @@ def prioritize_json(spark: SparkSession, root: str, out_dir: str | None = None)
     return out
 
 
-# Reference SQL (DuckDB, tables as views).
+# The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.
 
 _DOCS = r"""
 with d as (

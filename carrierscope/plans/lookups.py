@@ -55,7 +55,7 @@ def candidate_gene_calls(spark: SparkSession, root: str) -> DataFrame:
     return L.candidate_gene_calls(t.vep_annotations, t.gene_list_members, t.allele_counts, t.sample_roster)
 
 
-# Reference SQL (DuckDB, tables as views).
+# The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.
 
 _SITE = """split_part(Uploaded_variation, '_', 1) as chrom,
        try_cast(split_part(Uploaded_variation, '_', 2) as bigint) as pos,

@@ -71,7 +71,7 @@ def high_burden_genes(spark: SparkSession, root: str) -> DataFrame:
     return R.gene_burden(_hits(spark, root), ("HIGH", "MODERATE", "LOW"), min_total=20)
 
 
-# Reference SQL (DuckDB, tables as views).
+# The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.
 
 _H = f"with hits as ({CURATE_HITS_SQL})\n"
 

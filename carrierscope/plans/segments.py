@@ -44,7 +44,7 @@ def sort_by_position(spark: SparkSession, root: str, out_dir: str | None = None)
     return RD.sort_by_position(Tables(spark, root).aligned_reads, path)
 
 
-# Reference SQL (DuckDB, tables as views).
+# The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.
 
 _CATS = "(select distinct sample_id, category from sample_roster where category is not null)"
 

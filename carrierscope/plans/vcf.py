@@ -80,7 +80,7 @@ def merge_samples(spark: SparkSession, root: str) -> DataFrame:
     return G.merge_samples(vcf.read_vcf_genotypes(lines, keep_site=True), samples)
 
 
-# Reference SQL (DuckDB, tables as views).
+# The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.
 
 _REC = """
 with rec as (
