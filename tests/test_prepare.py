@@ -72,3 +72,13 @@ def test_prepare_variants_dense_merge(spark):
         ("1", 30, "CT", "C", "S2", "0/0", 0, 2),
         ("1", 30, "CT", "C", "S3", "0/1", 1, 2),
     ]
+
+
+def test_shift_reaching_the_flank_is_flagged(spark):
+    # A 12-base run of T: deleting one T at its end shifts left past a 4-base flank.
+    genome = spark.createDataFrame([("1", 1, "GTTTTTTTTTTTTC")], "chrom string, start long, seq string")
+    sites = spark.createDataFrame([("f", 1, "1", 12, "TT", ["T"], 30.0)], SITES)
+    r = normalize_variants(sites, genome, flank=4).collect()[0]
+    assert r.flank_exhausted is True and r.pos == 8
+    r = normalize_variants(sites, genome, flank=20).collect()[0]
+    assert (r.pos, r.ref, r.alt, r.flank_exhausted) == (1, "GT", "G", False)
