@@ -165,3 +165,27 @@ def test_nested_rarity(spark):
     df = spark.createDataFrame([("S.vep.json", i + 1, d) for i, d in enumerate(docs)], JSON_LINES)
     got = sorted((r.variant_key, r.rarity_allele, r.rarity) for r in J.classify_rarity_nested(df).collect())
     assert got == [("1:1:/G", None, "NOB"), ("1:2:/G", "G", "true"), ("1:3:/C", "C", "false"), ("1:3:/G", "C", "false")]
+
+
+def test_mark_duplicates_signatures(spark):
+    from carrierscope.operators.reads import mark_duplicates
+
+    q30, q40 = "?" * 4, "I" * 4  # Phred 30 and 40 per base
+    rows = [
+        # pair a: forward at 100 (2 soft-clipped bases -> 5' end 98), reverse mate 4M ending at 203
+        ("S", "a", 99, "1", 100, 60, "2S2M", 200, q30), ("S", "a", 147, "1", 200, 60, "4M", 100, q30),
+        # pair b: same signature (forward 98 unclipped, reverse 4M at 200), better quality -> kept
+        ("S", "b", 99, "1", 98, 60, "4M", 200, q40), ("S", "b", 147, "1", 200, 60, "4M", 98, q40),
+        # pair c: same signature and quality as b, larger name -> duplicate
+        ("S", "c", 99, "1", 98, 60, "4M", 200, q40), ("S", "c", 147, "1", 200, 60, "4M", 98, q40),
+        # pair d: mate unmapped -> not considered
+        ("S", "d", 73, "1", 98, 60, "4M", 98, q40), ("S", "d", 133, "1", 98, 0, "*", 98, q40),
+    ]
+    reads = spark.createDataFrame(
+        rows, "sample_id string, qname string, flag int, chrom string, pos long, mapq int, cigar string, pnext long, qual string"
+    )
+    got = {(r.qname, r.flag): r.duplicate for r in mark_duplicates(reads).collect()}
+    assert got == {("a", 99): True, ("a", 147): True, ("b", 99): False, ("b", 147): False,
+                   ("c", 99): True, ("c", 147): True}
+    kept = {r.qname for r in mark_duplicates(reads, drop=True).collect()}
+    assert kept == {"b"}
