@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,12 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 # A pair at the least similarity misses every band with a probability of 3e-6.
 BANDS, ROWS = 42, 6
-SAMPLES = BANDS * ROWS
-SKETCH_BITS = 1024
+# Sketches fold more samples than the bands need, and only of documents that share a bucket.
+SAMPLES = 1024
+SKETCH_BITS = 2048
 # Deviations by which a sketch may stray before a pair is left out.
-SLACK = 4.5
+SLACK = 4.0
+BLOCK = 500
 LEADER_ROUNDS = 2
 
 _RANDOM = np.random.default_rng(7)
@@ -55,25 +58,25 @@ def shingle_set(text: bytes, words: int) -> np.ndarray:
     return np.unique(ngram_hashes(hashes, min(words, len(hashes)))) if len(hashes) else hashes
 
 
-def min_samples(shingles: np.ndarray) -> np.ndarray:
-    """For every sample the smallest permuted shingle."""
+def min_samples(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The first `count` MinHash samples: for each the smallest permuted shingle."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(values), 2048):
-        block = values[at : at + 2048] * _FACTORS[:, None]
-        block += _SHIFTS[:, None]
+    least = np.full(count, 0xFFFFFFFF, np.uint32)
+    for at in range(0, len(values), 512):
+        block = values[at : at + 512] * _FACTORS[:count, None]
+        block += _SHIFTS[:count, None]
         np.minimum(least, block.min(axis=1), out=least)
     return least
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
-    rows = samples.reshape(BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS
+def band_keys(shingles: np.ndarray) -> np.ndarray:
+    rows = min_samples(shingles, BANDS * ROWS).reshape(BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS
     return mixed(rows.sum(axis=1, dtype=np.uint64) + _STREAMS[:BANDS]).view(np.int64)
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
     """The parity of the samples that fall on each bit, as 64-bit numbers."""
-    bits = mixed(samples.astype(np.uint64) + _STREAMS) % np.uint64(SKETCH_BITS)
+    bits = mixed(min_samples(shingles, SAMPLES).astype(np.uint64) + _STREAMS) % np.uint64(SKETCH_BITS)
     odd = np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -84,7 +87,8 @@ def sketch_limit(percent: int) -> int:
     spread = math.sqrt(apart * percent / 100)
     left = math.exp(-4 * apart / SKETCH_BITS)
     bits = SKETCH_BITS / 2 * (1 - left)
-    return math.ceil(bits + SLACK * math.hypot(2 * left * spread, math.sqrt(SKETCH_BITS / 4 * (1 - left * left))))
+    collisions = SKETCH_BITS / 4 * (1 - left * left) - left * left * 2 * apart
+    return math.ceil(bits + SLACK * math.hypot(2 * left * spread, math.sqrt(max(collisions, 0.0))))
 
 
 def per_text(docs: DataFrame, schema: str, fields: Callable[[bytes], tuple]) -> DataFrame:
@@ -106,16 +110,25 @@ def per_text(docs: DataFrame, schema: str, fields: Callable[[bytes], tuple]) ->
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: n_shingles, set_key (equal for equal sets), sketch and bands; null for an empty set."""
+    """Per document: n_shingles, set_key (equal for equal sets) and bands; null for an empty set."""
 
     def fields(text: bytes) -> tuple:
         shingles = shingle_set(text, words)
         if not len(shingles):
-            return 0, None, None, None
-        samples = min_samples(shingles)
-        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), odd_sketch(samples), band_keys(samples)
+            return 0, None, None
+        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(shingles)
 
-    return per_text(docs, "n_shingles long, set_key binary, sketch array<long>, bands array<long>", fields)
+    return per_text(docs, "n_shingles long, set_key binary, bands array<long>", fields)
+
+
+def full_sets(docs: DataFrame, words: int) -> DataFrame:
+    """Per document its shingles and their odd sketch; repeated ids count once."""
+
+    def fields(text: bytes) -> tuple:
+        shingles = shingle_set(text, words)
+        return shingles.view(np.int64), odd_sketch(shingles)
+
+    return per_text(docs, "shingles array<long>, sketch array<long>", fields).dropDuplicates(["id"])
 
 
 def differing_bits(a: Column, b: Column) -> Column:
@@ -146,17 +159,60 @@ def leader_pairs(members: DataFrame, sketches: DataFrame, limit: int, turn: int)
     return apart.where(F.col("apart") <= limit).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
 
 
-def remaining_pairs(members: DataFrame, sketches: DataFrame, limit: int) -> DataFrame:
-    """Every pair (a, b) with close sketches that shares a bucket but not a component."""
-    mixed_up = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    mixed_up = mixed_up.where("lo < hi").select("bucket")
-    rows = members.join(mixed_up, "bucket").join(sketches, "id")
-    left = rows.select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "sketch")])
-    right = rows.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "sketch")])
-    near = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
-    close = differing_bits(F.col("sketch_a"), F.col("sketch_b")) <= limit
-    joined = left.join(right, (left["bucket"] == right["bucket"]) & near & close)
-    return joined.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+def close_pairs(left: pa.Table, right: pa.Table, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places (in left, in right) of rows with close sketches and different components.
+
+    Both sides are members of one bucket. A pair that shares several bands counts
+    only in the bucket of the first one.
+    """
+
+    def matrix(table: pa.Table, column: str) -> np.ndarray:
+        return table.column(column).combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+
+    sketches, others = matrix(left, "sketch").view(np.uint64), matrix(right, "sketch").view(np.uint64)
+    places, of = left.column("component").to_numpy(), right.column("component").to_numpy()
+    found = []
+    for i in range(len(left)):
+        apart = np.bitwise_count(sketches[i] ^ others).sum(axis=1, dtype=np.int64)
+        hits = np.flatnonzero((apart <= limit) & (of != places[i]))
+        found.append((np.full(len(hits), i), hits))
+    a, b = (np.concatenate(x) for x in zip(*found))
+    bands, more = matrix(left, "bands")[a], matrix(right, "bands")[b]
+    first = (bands == more).argmax(axis=1)
+    once = bands[np.arange(len(a)), first] == left.column("bucket")[0].as_py()
+    return a[once], b[once]
+
+
+def remaining_pairs(members: DataFrame, sketches: DataFrame, bands: DataFrame, limit: int) -> DataFrame:
+    """Every pair (a, b) with close sketches that shares a bucket but not a component.
+
+    Buckets are cut into blocks of about BLOCK documents, and each two blocks are
+    compared in a task of their own, so a large bucket is spread and never held whole.
+    """
+    mixed_up = members.groupBy("bucket").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / BLOCK).alias("blocks")
+    )
+    rows = members.join(mixed_up.where("lo < hi"), "bucket").join(sketches, "id").join(bands, "id")
+    blocked = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    )
+    paired = blocked.select(
+        "id", "component", "sketch", "bands", "bucket", "block",
+        F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        one, two = table.column("one")[0].as_py(), table.column("two")[0].as_py()
+        left, right = table.filter(pc.field("block") == one), table.filter(pc.field("block") == two)
+        if not len(left) or not len(right):
+            return pa.table({"a": table.column("id").slice(0, 0), "b": table.column("id").slice(0, 0)})
+        a, b = close_pairs(left, right, limit)
+        if one == two:
+            a, b = a[a < b], b[a < b]
+        return pa.table({"a": left.column("id").take(pa.array(a)), "b": right.column("id").take(pa.array(b))})
+
+    kind = members.schema["id"].dataType.simpleString()
+    return paired.groupBy("bucket", "one", "two").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -195,19 +251,15 @@ def near_copies(
     sets = (
         signed.where("id is not null and set_key is not null")
         .groupBy("set_key")
-        .agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
+        .agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     )
     sets = stored(sets, "distinct_sets")
     members = sets.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "bucket_members")
-    nodes = members.select("id").distinct()
-    sketches = stored(sets.select("id", "sketch").join(nodes, "id"), "sketches")
-    chosen = texts.join(sketches.select("id"), "id", "left_semi")
-    full = stored(
-        per_text(chosen, "shingles array<long>", lambda x: (shingle_set(x, words).view(np.int64),)).dropDuplicates(["id"]),
-        "full_sets",
-    )
+    nodes = stored(members.select("id").distinct(), "bucket_ids")
+    full = stored(full_sets(texts.join(nodes, "id", "left_semi"), words), "full_sets")
+    sketches = full.select("id", "sketch")
     limit = sketch_limit(percent)
     links = found = None
     for turn in range(LEADER_ROUNDS + 1):
@@ -218,7 +270,7 @@ def near_copies(
         if turn < LEADER_ROUNDS:
             pairs = leader_pairs(placed, sketches, limit, turn)
         else:
-            pairs = remaining_pairs(placed, sketches, limit)
+            pairs = remaining_pairs(placed, sketches, sets.select("id", "bands"), limit)
         new = stored(confirmed(pairs, full, percent), "links")
         links = new if links is None else links.union(new)
         found = components(links)
