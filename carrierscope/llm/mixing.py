@@ -162,10 +162,10 @@ def mix(
     )
 
 
-def in_training_order(mixed: DataFrame) -> DataFrame:
-    """Range-sorts the documents by the position of their first pass; those not taken come last."""
-    first = F.get(F.col("positions"), F.lit(0))
-    return mixed.repartitionByRange(first.asc_nulls_last()).sortWithinPartitions(first.asc_nulls_last())
+def in_training_order(mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Range-sorts the documents by the position of their first pass; those not taken come last, by id."""
+    order = [F.get(F.col("positions"), F.lit(0)).asc_nulls_last(), F.col(id_col)]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
