@@ -72,7 +72,8 @@ def repeated_paths(texts: DataFrame, span: int, seed: int) -> DataFrame:
             yield flattened(part.column(0), found, ["edge"])
 
     edges = texts.where("id is not null").mapInArrow(gather, f"{id_field(texts)}, edge long")
-    repeated = edges.groupBy("edge").count().where("count > 1").select("edge")
+    # Stored, so that the join below can split an edge that a third of all documents share.
+    repeated = stored(edges.groupBy("edge").count().where("count > 1").select("edge"), "repeated_edges")
     return edges.join(repeated, "edge").groupBy("id").agg(F.collect_set("edge").alias("path"))
 
 
