@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 
 import duckdb
 import pandas as pd
 
-from carrierscope.sources.tables import TABLES
-
 
 def data_dir(name: str) -> str:
     """A folder of landed tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
@@ -18,10 +17,9 @@ def data_dir(name: str) -> str:
 
 def duck(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for t in TABLES:
-        p = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"create view {t} as select * from read_parquet('{p}')")
+    for p in glob.glob(os.path.join(root, "*.parquet")):
+        t = os.path.basename(p).removesuffix(".parquet")
+        con.execute(f'create view "{t}" as select * from read_parquet(\'{p}\')')
     return con.execute(sql).df()
 
 
