@@ -12,6 +12,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Rank of every contig without a number or a known letter.
+OTHER_CONTIG = 999
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -100,10 +103,15 @@ def chrom_order(c: Column | str) -> Column:
         .when(c == "X", F.lit(23))
         .when(c == "Y", F.lit(24))
         .when(c.isin("M", "MT"), F.lit(25))
-        .otherwise(F.lit(999))
+        .otherwise(F.lit(OTHER_CONTIG))
     )
 
 
+def fields_from(fields: F.Column, first: int) -> F.Column:
+    """All array elements from the 1-based place `first` on; empty if there are fewer."""
+    return F.slice(fields, F.lit(first), F.greatest(F.size(fields) - (first - 1), F.lit(0)))
+
+
 def kde_bandwidth(n: int, sd: float | None, q1: float | None, q3: float | None, first: float | None) -> float:
     """The normal-reference bandwidth 0.9 * min(sd, IQR/1.34) * n^-0.2.
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrierscope.functions import chrom_order, to_number
+from carrierscope.functions.columns import OTHER_CONTIG, strip_chr
 
-SORT_KEYS = ("_co", "pos", "qname", "flag", "sample_id")
+SORT_KEYS = ("_co", "_name", "pos", "qname", "flag", "sample_id")
 _LOCAL_BITS = 33
 
 
@@ -44,7 +45,7 @@ def mark_duplicates(reads: DataFrame, drop: bool = False) -> DataFrame:
     """Duplicate flag for every primary mapped read whose mate is one too
     (with `drop`, only the kept reads, without the flag).
 
-    Mates pair by (sample_id, qname). A pair's signature is the sample and
+    Repeated rows of a read count once. Mates pair by (sample_id, qname). A pair's signature is the sample and
     the ordered (chrom, 5' end, strand) of both reads; within a signature the
     pair with the largest summed base quality is kept (ties by smallest
     qname), the rest are duplicates. The best pair per signature is a
@@ -65,6 +66,8 @@ def mark_duplicates(reads: DataFrame, drop: bool = False) -> DataFrame:
         ).alias("_end"),
         base_quality_sum(F.col("qual")).alias("_q"),
     )
+    # A read that was landed more than once is still one read of its pair.
+    ends = ends.groupBy("sample_id", "qname", "flag").agg(F.min("_end").alias("_end"), F.max("_q").alias("_q"))
     pairs = (
         ends.groupBy("sample_id", "qname")
         .agg(
@@ -89,15 +92,19 @@ def mark_duplicates(reads: DataFrame, drop: bool = False) -> DataFrame:
 def sort_by_position(reads: DataFrame, work_path: str) -> DataFrame:
     """Reads in (contig, pos, qname, flag) order with a 1-based global rank.
 
+    Numbered contigs come first, then X, Y and M, then all others by name.
+
     A range-partitioned sort puts consecutive key ranges into consecutive
     partitions; each row records its partition and its position within it,
     and the sorted rows are written to `work_path` (the position-sorted
-    output, and a lineage cut). The rank is then the row's local position
+    output with every column of the reads, and a lineage cut). The rank is then the row's local position
     plus the sizes of all earlier partitions, from a partition-sized table
     joined back - no single-task window over the whole table.
     """
     spark = reads.sparkSession
-    keyed = reads.select("sample_id", "qname", "flag", "chrom", "pos", chrom_order("chrom").alias("_co"))
+    keyed = reads.select("*", chrom_order("chrom").alias("_co")).withColumn(
+        "_name", F.when(F.col("_co") == OTHER_CONTIG, strip_chr(F.col("chrom"))).otherwise("")
+    )
     ordered = keyed.repartitionByRange(*SORT_KEYS).sortWithinPartitions(*SORT_KEYS)
     mid = F.monotonically_increasing_id()
     ordered = ordered.select(

@@ -158,6 +158,14 @@ class CohortJob:
         hits = join_control_rate(cases, self.exact_rates, "rate")
         return curate(hits, p.max_control_rate, p.max_variants_per_gene)
 
+    def write_control_rates(self, out: str) -> DataFrame:
+        """Write the mean rates, the rates per draw and the discard list under `out`; returns the mean rates."""
+        write_parquet(self.control_rates, f"{out}/control_rates")
+        rates = self.spark.read.parquet(f"{out}/control_rates")
+        write_parquet(self.rates_by_draw, f"{out}/rates_by_draw")
+        write_tsv(genes_to_discard(rates, self.params.discard_rate), f"{out}/discard")
+        return rates
+
     def run(self, out_dir: str) -> dict[str, str]:
         """Write every output of the job under `out_dir`; returns their paths.
 
@@ -177,10 +185,7 @@ class CohortJob:
         job = CohortJob(self.spark, self.t.root, self.params, self.preset, vep=self._vep, work_dir=out)
         if self._annotated is not None:
             job._annotated = self._annotated
-        write_parquet(job.control_rates, paths["control_rates"])
-        rates = self.spark.read.parquet(paths["control_rates"])
-        write_parquet(job.rates_by_draw, paths["rates_by_draw"])
-        write_tsv(genes_to_discard(rates, self.params.discard_rate), paths["discard"])
+        rates = job.write_control_rates(out)
         cases = job.cohort_hits("case").select(*FINAL_COLUMNS)
         final = join_control_rate(cases, rates, "grand_mean").select(*FINAL_COLUMNS, "grand_mean")
         write_parquet(final, paths["final"])
@@ -271,8 +276,10 @@ def case_hits_with_control_share(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def gene_rates(spark: SparkSession, root: str) -> DataFrame:
-    return staged_job(spark, root, "control_gene_rates").control_rates
+def gene_rates(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Mean control rates per gene; the rates per draw and the discard list are written beside them."""
+    out = out_dir or new_run_dir(spark, "control_gene_rates")
+    return CohortJob(spark, root, work_dir=out).write_control_rates(out)
 
 
 def prioritized_cases(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -391,6 +398,8 @@ from ({_HITS_SQL}) h left join ({_GRAND_MEAN_SQL}) g on h.symbol = g.symbol
 where h.cohort = 'case'
 """
 
+CASE_HITS_SQL = f"select h.* from ({_HITS_SQL}) h where h.cohort = 'case'"
+
 CURATE_HITS_SQL = f"""
 with h as (
   select h.*, coalesce(r.rate, 0.0) as rate

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carrierscope.config import new_run_dir
 from carrierscope.operators import json_preset as J
 from carrierscope.sources import vep_json as V
-from carrierscope.sources.sinks import write_tsv
+from carrierscope.sources.sinks import write_parquet, write_tsv
 from carrierscope.sources.tables import Tables
 
 
@@ -37,13 +38,15 @@ def prioritize_strict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prioritize_json(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Runs the preset for every sample at once and writes one headed TSV
-    folder per sample (partitioned by sample_id); returns the table."""
+    """Runs the preset for every sample at once, stores the table and writes
+    one headed TSV per sample (in a folder `sample=...`); returns the stored table."""
     t = Tables(spark, root)
     out = J.prioritize_json(t.vep_json, t.consequence_terms, t.transcript_pli, t.gene_list_members, t.site_scores)
-    path = (out_dir or new_run_dir(spark, "prioritize_json")) + "/by_sample"
-    write_tsv(out, path, partition_by=("sample_id",))
-    return out
+    work = out_dir or new_run_dir(spark, "prioritize_json")
+    table = spark.read.schema(out.schema).parquet(write_parquet(out, f"{work}/table"))
+    by_sample = table.repartition("sample_id").withColumn("sample", F.col("sample_id"))
+    write_tsv(by_sample, f"{work}/by_sample", partition_by=("sample",))
+    return table
 
 
 # The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.

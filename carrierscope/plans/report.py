@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carrierscope.operators import report as R
-from carrierscope.plans.cohort import CURATE_HITS_SQL, curated_table
+from carrierscope.plans.cohort import CASE_HITS_SQL, CURATE_HITS_SQL, curated_table, staged_job
 
 
 def _hits(spark: SparkSession, root: str) -> DataFrame:
@@ -67,8 +67,10 @@ def rank_genes(spark: SparkSession, root: str) -> DataFrame:
 
 def high_burden_genes(spark: SparkSession, root: str) -> DataFrame:
     """Genes with more than 20 distinct (variant, sample) pairs over HIGH,
-    MODERATE and LOW curated hits: the gene list of the segment study."""
-    return R.gene_burden(_hits(spark, root), ("HIGH", "MODERATE", "LOW"), min_total=20)
+    MODERATE and LOW case hits before curation, which would remove LOW ones:
+    the gene list of the segment study."""
+    hits = staged_job(spark, root, "high_burden_genes").cohort_hits("case")
+    return R.gene_burden(hits, ("HIGH", "MODERATE", "LOW"), min_total=20)
 
 
 # The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.
@@ -112,7 +114,7 @@ _BURDEN = """
 )
 """
 
-HIGH_BURDEN_GENES_SQL = _H + """
+HIGH_BURDEN_GENES_SQL = f"with hits as ({CASE_HITS_SQL})" + """
 , p as (select distinct gene, impact, variant_key, sample_id from hits where impact in ('HIGH', 'MODERATE', 'LOW'))
 , b as (
   select gene, nullif(count(*) filter (where impact = 'HIGH'), 0) as high,

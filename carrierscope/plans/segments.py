@@ -86,7 +86,7 @@ with p as (
                + coalesce(try_cast(regexp_extract(cigar, '(\d+)S$', 1) as bigint), 0) - 1
          else pos - coalesce(try_cast(regexp_extract(cigar, '^(\d+)S', 1) as bigint), 0) end as five,
          (select sum(ascii(c) - 33) from unnest(string_split(qual, '')) u(c)) as q
-  from p
+  from (select distinct on (sample_id, qname, flag) * from p)
 ), pr as (
   select sample_id, qname, min((chrom, five, rev)) as e1, max((chrom, five, rev)) as e2, sum(q) as q
   from e group by 1, 2 having count(*) = 2
@@ -106,6 +106,6 @@ with r as (
                  when regexp_replace(chrom, '^chr', '') in ('M', 'MT') then 25 else 999 end as co
   from aligned_reads
 )
-select row_number() over (order by co, pos, qname, flag, sample_id) as rank, sample_id, qname, flag, chrom, pos
+select row_number() over (order by co, case when co = 999 then regexp_replace(chrom, '^chr', '') else '' end, pos, qname, flag, sample_id) as rank, sample_id, qname, flag, chrom, pos
 from r
 """

@@ -16,19 +16,20 @@ from carrierscope.streaming import intake as I
 
 def stream_vcf_intake(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or new_run_dir(spark, "stream_vcf_intake")
-    I.vcf_intake(spark, root, f"{work}/sites", f"{work}/checkpoint", glob="text_lines.parquet")
+    folder, glob = I.landed_table(spark, root, "text_lines")
+    I.vcf_intake(spark, folder, f"{work}/sites", f"{work}/checkpoint", glob=glob)
     return spark.read.parquet(f"{work}/sites")
 
 
 def stream_count_intake(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or new_run_dir(spark, "stream_count_intake")
-    I.count_intake(spark, root, f"{work}/counts", f"{work}/checkpoint", glob="text_lines.parquet")
+    folder, glob = I.landed_table(spark, root, "text_lines")
+    I.count_intake(spark, folder, f"{work}/counts", f"{work}/checkpoint", glob=glob)
     return spark.read.parquet(f"{work}/counts")
 
 
 def stream_json_intake(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     work = work_dir or new_run_dir(spark, "stream_json_intake")
-    I.json_intake(
-        spark, root, f"{work}/variants", f"{work}/quarantine", f"{work}/checkpoint", glob="vep_json.parquet"
-    )
+    folder, glob = I.landed_table(spark, root, "vep_json")
+    I.json_intake(spark, folder, f"{work}/variants", f"{work}/quarantine", f"{work}/checkpoint", glob=glob)
     return I.table_or_empty(spark, f"{work}/variants", I.json_variants_schema(spark))

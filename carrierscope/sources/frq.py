@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrierscope.functions import to_number
+from carrierscope.functions.columns import fields_from
 
 
 def frq_lines(text_lines: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def convert_frq_counts(text_lines: DataFrame, all_alts: bool = False) -> DataFra
     lines = frq_lines(text_lines)
     f = F.col("_f")
     if all_alts:
-        lines = lines.select("file_name", "_f", F.explode(F.slice(f, 6, 1 << 20)).alias("_a"))
+        lines = lines.select("file_name", "_f", F.explode(fields_from(f, 6)).alias("_a"))
     else:
         lines = lines.select("file_name", "_f", F.get(f, 5).alias("_a"))
     return lines.select(

@@ -49,7 +49,9 @@ def read_sample_tables(
 ) -> DataFrame:
     """Many per-sample (optionally per-chromosome) headed TSVs under `root`
     as one table tagged with `sample_id` taken from each file name."""
-    glob = pattern if chrom is None else pattern.replace("*", f"*{chrom}*", 1)
+    before, _, after = pattern.partition("*")
+    # The character after the chromosome is no digit, so that chr1 does not take chr10.
+    glob = pattern if chrom is None else f"{before}*{chrom}{{{after},[^0-9]*{after}}}"
     df = (
         spark.read.option("sep", "\t").option("header", header)
         .option("recursiveFileLookup", True).option("pathGlobFilter", glob)

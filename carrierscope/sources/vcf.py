@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrierscope.functions import to_number
+from carrierscope.functions.columns import fields_from
 
 # CSQ fields the annotation table is built from, as named in the CSQ header.
 CSQ_COLUMNS = (
@@ -56,7 +57,7 @@ def vcf_headers(text_lines: DataFrame) -> DataFrame:
     keeps the per-entry work to an array access."""
     heads = vcf_lines(text_lines).where(F.col("line").startswith("#"))
     samples = heads.where(F.col("line").startswith("#CHROM")).select(
-        "file_name", F.slice(F.split("line", "\t"), 10, 1 << 20).alias("samples")
+        "file_name", fields_from(F.split("line", "\t"), 10).alias("samples")
     )
     names = F.split(F.regexp_extract("line", r"Format: ([^\"]*)", 1), r"\|")
     csq = heads.where(F.col("line").startswith("##INFO=<ID=CSQ,")).select(
@@ -143,7 +144,7 @@ def read_vcf_genotypes(text_lines: DataFrame, keep_site: bool = False) -> DataFr
         "file_name",
         "line_no",
         *site,
-        F.posexplode(F.slice(F.col("_f"), 10, 1 << 20)).alias("_i", "_sf"),
+        F.posexplode(fields_from(F.col("_f"), 10)).alias("_i", "_sf"),
         "samples",
     )
     g = parse_genotype(F.col("_sf"))
@@ -207,7 +208,7 @@ def _vcf_alt_for(csq_allele: F.Column, ref: F.Column, alts: F.Column) -> F.Colum
     base equal it ('-' for a deletion)."""
     trimmed = F.filter(
         alts,
-        lambda a: (F.substring(a, 2, 1 << 20) == csq_allele)
+        lambda a: (a.substr(F.lit(2), F.length(a)) == csq_allele)
         | ((csq_allele == "-") & (F.length(a) < F.length(ref))),
     )
     return (

@@ -59,7 +59,8 @@ def merge_carrier_batch(
 
 def read_carrier_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The carrier table without the per-sample markers."""
-    return spark.read.parquet(table_path).where(F.col("variant_key").isNotNull()).select(*CARRIER_COLUMNS)
+    schema = "cohort string, variant_key string, feature string, symbol string, alt_count int, sample_id string"
+    return spark.read.schema(schema).parquet(table_path).where(F.col("variant_key").isNotNull()).select(*CARRIER_COLUMNS)
 
 
 def carrier_merge_stream(

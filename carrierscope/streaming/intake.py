@@ -58,6 +58,16 @@ def landed(
     return r.parquet(landing_dir)
 
 
+def landed_table(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds a landed table, as folder and file name pattern.
+
+    A table is a folder of Parquet files, or a single file beside the other tables.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (path.toString(), None) if files.getFileStatus(path).isDirectory() else (root, path.getName())
+
+
 def append_until_caught_up(stream: DataFrame, sink: str, checkpoint: str, name: str | None = None) -> str:
     """Append a stream to a Parquet table until all landed input is processed.
 
