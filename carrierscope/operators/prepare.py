@@ -2,15 +2,8 @@
 
     quality filter -> normalise (trim, left-align) -> split blocks -> merge samples -> allele counts
 
-Normalisation follows the variant normalisation of Tan, Abecasis and Kang
-(2015): drop a shared last base, and when an allele becomes empty prepend the
-reference base before it (moving left), until the last bases differ; then
-drop shared leading bases while both alleles keep at least one. Left
-alignment needs the reference sequence: `genome` holds non-overlapping tiles
-(chrom, start, seq) with `start` 1-based. Each record joins the tiles that
-cover a left flank of `flank` bases, so the work stays a per-record
-expression; a record whose shift reaches the end of its flank is flagged for
-a rerun with a wider one. Without a genome only the trimming is done.
+Each ALT is normalised by itself: left-aligned where a reference sequence is
+given (see `left_align`), else only trimmed of the bases that it shares with REF.
 """
 
 from __future__ import annotations
@@ -18,16 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrierscope.functions import strip_chr, to_number
+from carrierscope.functions.columns import fields_from
 from carrierscope.operators.genotypes import filter_quality
-from carrierscope.sources.vcf import read_vcf_genotypes, read_vcf_sites
+from carrierscope.operators.left_align import left_align
+from carrierscope.sources.vcf import read_vcf_genotypes, read_vcf_sites, vcf_headers, vcf_records
 
 RECORD = ["file_name", "line_no"]
 
 
-def _last(s):
-    return F.substring(s, -1, 1)
-
-
 def _trim_suffix(ref: F.Column, alt: F.Column) -> F.Column:
     """Number of shared trailing bases that can go while both keep one base."""
     n = F.least(F.length(ref), F.length(alt)) - 1
@@ -77,101 +69,18 @@ def trim(rows: DataFrame) -> DataFrame:
     ).drop("_k")
 
 
-def _context(rows: DataFrame, genome: DataFrame, flank: int) -> DataFrame:
-    """Attach `_ctx` (reference bases from pos - flank to the end of REF) and
-    `_ctx_start` (its first position) from the genome tiles covering it."""
-    width = genome.select(F.max(F.length("seq"))).first()[0] or 1
-    lo = F.greatest(F.col("pos") - flank, F.lit(1))
-    hi = F.col("pos") + F.length("ref")
-    need = rows.select(
-        *RECORD, "alt_index", "chrom",
-        F.explode(F.sequence(F.floor((lo - 1) / width), F.floor((hi - 1) / width))).alias("_tile"),
-    )
-    tiles = genome.select("chrom", F.floor((F.col("start") - 1) / width).alias("_tile"), "start", "seq")
-    ctx = (
-        need.join(tiles, ["chrom", "_tile"])
-        .groupBy(*RECORD, "alt_index")
-        .agg(
-            F.min("start").alias("_tile_start"),
-            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "seq"))), lambda t: t["seq"]), "").alias("_tiles"),
-        )
-    )
-    return rows.join(ctx, [*RECORD, "alt_index"], "left")
-
-
-def _base(pos: F.Column) -> F.Column:
-    return F.substring(F.col("_tiles"), (pos - F.col("_tile_start") + 1).cast("int"), 1)
-
-
-def left_align(rows: DataFrame, genome: DataFrame, flank: int = 100) -> DataFrame:
-    """Shift indels left against the genome; flags `ref_mismatch` (REF differs
-    from the genome) and `flank_exhausted` (the shift may continue further)."""
-    rows = _context(rows, genome, flank)
-    limit = F.greatest(F.col("pos") - flank, F.lit(1))
-    steps = F.sequence(F.lit(1), F.lit(2 * flank) + F.length("ref") + F.length("alt"))
-    init = F.struct(
-        F.col("pos").alias("pos"), F.col("ref").alias("ref"), F.col("alt").alias("alt"),
-        F.lit(False).alias("done"), F.lit(False).alias("edge"),
-    )
-
-    def step(s, _i):
-        same_last = (F.length(s["ref"]) > 0) & (F.length(s["alt"]) > 0) & (_last(s["ref"]) == _last(s["alt"]))
-        empty = (F.length(s["ref"]) == 0) | (F.length(s["alt"]) == 0)
-        can_move = (s["pos"] - 1) >= limit
-        b = _base(s["pos"] - 1)
-        truncated = F.struct(
-            s["pos"].alias("pos"),
-            F.substring(s["ref"], F.lit(1), F.length(s["ref"]) - 1).alias("ref"),
-            F.substring(s["alt"], F.lit(1), F.length(s["alt"]) - 1).alias("alt"),
-            s["done"].alias("done"), s["edge"].alias("edge"),
-        )
-        moved = F.struct(
-            (s["pos"] - 1).alias("pos"), F.concat(b, s["ref"]).alias("ref"), F.concat(b, s["alt"]).alias("alt"),
-            s["done"].alias("done"), s["edge"].alias("edge"),
-        )
-        stop = F.struct(s["pos"].alias("pos"), s["ref"].alias("ref"), s["alt"].alias("alt"),
-                        F.lit(True).alias("done"), s["edge"].alias("edge"))
-        edge = F.struct(s["pos"].alias("pos"), s["ref"].alias("ref"), s["alt"].alias("alt"),
-                        F.lit(True).alias("done"), F.lit(True).alias("edge"))
-        return (
-            F.when(s["done"], s)
-            .when(same_last, truncated)
-            .when(empty & can_move, moved)
-            .when(empty, edge)
-            .otherwise(stop)
-        )
-
-    indel = F.length("ref") != F.length("alt")
-    genome_ref = F.substring(
-        F.col("_tiles"), (F.col("pos") - F.col("_tile_start") + 1).cast("int"), F.length("ref")
-    )
-    out = rows.withColumn("_s", F.when(indel & F.col("_tiles").isNotNull(), F.aggregate(steps, init, step)))
-    return out.select(
-        *[c for c in rows.columns if c not in ("pos", "ref", "alt", "_tiles", "_tile_start")],
-        F.coalesce(F.col("_s.pos"), F.col("pos")).alias("pos"),
-        F.coalesce(F.col("_s.ref"), F.col("ref")).alias("ref"),
-        F.coalesce(F.col("_s.alt"), F.col("alt")).alias("alt"),
-        F.when(F.col("_tiles").isNotNull(), genome_ref != F.col("ref")).alias("ref_mismatch"),
-        F.coalesce(F.col("_s.edge"), F.lit(False)).alias("flank_exhausted"),
-    )
-
-
-def normalize_variants(sites: DataFrame, genome: DataFrame | None = None, flank: int = 100) -> DataFrame:
+def normalize_variants(sites: DataFrame, genome: DataFrame | None = None) -> DataFrame:
     """One row per record and ALT: trimmed and, with a genome, left-aligned
-    (pos, ref, alt), with the REF check and the flank flag (null and false
-    without a genome)."""
-    rows = sites.select(
-        *RECORD, "chrom", "pos", "ref", F.posexplode("alts").alias("alt_index", "alt")
-    )
-    if genome is not None:
-        rows = left_align(rows, genome, flank)
+    (pos, ref, alt), with the REF check `ref_ok` (null without a genome).
+
+    With a genome, records that fail the check keep their place and alleles."""
+    rows = sites.select(*RECORD, "chrom", "pos", "ref", F.posexplode("alts").alias("alt_index", "alt"))
+    if genome is None:
+        rows = trim(rows).withColumn("ref_ok", F.lit(None).cast("boolean"))
     else:
-        rows = rows.withColumns(
-            {"ref_mismatch": F.lit(None).cast("boolean"), "flank_exhausted": F.lit(False)}
-        )
-    return trim(rows).select(
-        *RECORD, "alt_index", "chrom", "pos", "ref", "alt", "ref_mismatch", "flank_exhausted"
-    )
+        rows = left_align(rows.withColumn("alts", F.array("alt")).drop("alt"), genome, [*RECORD, "alt_index"])
+        rows = rows.withColumn("alt", F.get("alts", F.lit(0)))
+    return rows.select(*RECORD, "alt_index", "chrom", "pos", "ref", "alt", "ref_ok")
 
 
 def split_blocks(rows: DataFrame) -> DataFrame:
@@ -196,7 +105,7 @@ def split_blocks(rows: DataFrame) -> DataFrame:
 
 
 def prepare_variants(
-    text_lines: DataFrame, genome: DataFrame | None = None, min_qual: float = 20.0, flank: int = 100
+    text_lines: DataFrame, genome: DataFrame | None = None, min_qual: float = 20.0
 ) -> DataFrame:
     """Cohort calls: one row per prepared site (chrom, pos, ref, alt) and
     sample named in any header, with the genotype of that ALT ('1' for it,
@@ -207,7 +116,7 @@ def prepare_variants(
     """
     sites = read_vcf_sites(text_lines)
     kept = sites.join(filter_quality(sites, min_qual).select(*RECORD), RECORD, "left_semi")
-    prepared = split_blocks(normalize_variants(kept, genome, flank))
+    prepared = split_blocks(normalize_variants(kept, genome))
     calls = read_vcf_genotypes(text_lines, keep_site=True).select(*RECORD, "sample_id", "gt")
     per_alt = prepared.join(calls, RECORD).select(
         "chrom", "pos", "ref", "alt", "sample_id", "file_name",
@@ -222,8 +131,6 @@ def prepare_variants(
     first = per_alt.groupBy(*site, "sample_id").agg(
         F.min_by(F.struct("gt", "dosage", "n_chr"), "file_name").alias("_c")
     )
-    from carrierscope.sources.vcf import vcf_headers
-
     samples = vcf_headers(text_lines).select(F.explode("samples").alias("sample_id")).distinct()
     grid = per_alt.select(*site).distinct().crossJoin(F.broadcast(samples))
     return grid.join(first, [*site, "sample_id"], "left").select(
@@ -233,3 +140,34 @@ def prepare_variants(
         F.when(F.col("_c").isNull(), F.lit(0)).otherwise(F.col("_c.dosage")).cast("int").alias("alt_count"),
         F.when(F.col("_c").isNull(), F.lit(2)).otherwise(F.col("_c.n_chr")).cast("int").alias("n_chr"),
     )
+
+
+def carrier_counts(text_lines: DataFrame, aligned: DataFrame, headers: DataFrame, min_qual: float = 20.0) -> DataFrame:
+    """Allele counts (key, sample_id, alt_count) of VCF records, as the carrier join reads them.
+
+    `aligned` holds the left-aligned records with all ALTs, `headers` the sample
+    names of each file. Records with a QUAL of `min_qual` or less, or without
+    one, are left out. A substitution of several bases counts as one change per
+    differing base. Only the first ALT is counted; a genotype with an unknown
+    allele counts 0. Of several records with the same key the largest count stays.
+    """
+
+    def count(sample: F.Column) -> F.Column:
+        alleles = F.split(F.substring_index(sample, ":", 1), "[/|]")
+        return F.when(F.array_contains(alleles, "."), 0).otherwise(F.size(F.filter(alleles, lambda a: a == "1")))
+
+    calls = vcf_records(text_lines).where(to_number(F.get("_f", F.lit(5))) > min_qual)
+    calls = calls.select(*RECORD, F.transform(fields_from(F.col("_f"), 10), count).alias("counts"))
+    first = F.get("alts", F.lit(0))
+    whole = aligned.where(first != ".").select(
+        *RECORD, "chrom", "pos", "ref", first.alias("alt"), (F.size("alts") == 1).alias("single")
+    )
+    rows = split_blocks(whole.where("single")).unionByName(whole.where("not single"))
+    keys = rows.select(*RECORD, F.concat(strip_chr(F.col("chrom")), F.lit(":"), "pos", F.lit(":/"), "alt").alias("key"))
+    return (
+        keys.join(calls, RECORD)
+        .join(headers.select("file_name", "samples"), "file_name")
+        .select("key", "counts", F.posexplode("samples").alias("at", "sample_id"))
+        .groupBy("key", "sample_id")
+        .agg(F.max(F.coalesce(F.get("counts", F.col("at")), F.lit(0))).cast("int").alias("alt_count"))
+    )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from carrierscope.config import new_run_dir
 from carrierscope.operators import genotypes as G
+from carrierscope.operators import prepare as P
+from carrierscope.operators.left_align import left_align
 from carrierscope.sources import frq, vcf
 from carrierscope.sources.sinks import write_parquet, write_tsv
 from carrierscope.sources.tables import Tables
@@ -250,18 +252,35 @@ left join firsts fi on s.chrom = fi.chrom and s.pos = fi.pos and s.ref = fi.ref
 
 
 def normalize_variants(spark: SparkSession, root: str) -> DataFrame:
-    """Trimmed per-ALT records. The landed tables hold no reference sequence,
-    so left alignment (which `operators.prepare.normalize_variants` does when
-    given genome tiles) is not applied and the REF check is null."""
-    from carrierscope.operators.prepare import normalize_variants as normalize
+    """Every ALT in its leftmost, shortest form, with the check of REF against the reference."""
+    return P.normalize_variants(vcf.read_vcf_sites(_lines(spark, root)), Tables(spark, root).genome_tiles)
 
-    return normalize(vcf.read_vcf_sites(_lines(spark, root)))
+
+def _aligned(spark: SparkSession, root: str) -> DataFrame:
+    sites = vcf.read_vcf_sites(_lines(spark, root)).select("file_name", "line_no", "chrom", "pos", "ref", "alts")
+    return left_align(sites, Tables(spark, root).genome_tiles)
+
+
+def normalize_variants_left_aligned(spark: SparkSession, root: str) -> DataFrame:
+    """Every record, all its ALTs together, in its leftmost, shortest form."""
+    return _aligned(spark, root).select(
+        "file_name", "line_no", "chrom", "pos", "ref", F.array_join("alts", ",").alias("alt"), "ref_ok"
+    )
 
 
 def prepare_variants(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Cohort calls from the landed VCF batches, written as Parquet."""
-    from carrierscope.operators.prepare import prepare_variants as prepare
-
     path = (out_dir or new_run_dir(spark, "prepare_variants")) + "/calls"
-    write_parquet(prepare(_lines(spark, root)), path, sort_by=("chrom", "pos"))
+    calls = P.prepare_variants(_lines(spark, root), Tables(spark, root).genome_tiles)
+    write_parquet(calls, path, sort_by=("chrom", "pos"))
     return spark.read.parquet(path)
+
+
+def prepare_variants_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per-sample allele counts of the prepared calls, written as Parquet for the carrier join."""
+    out = out_dir or new_run_dir(spark, "prepare_variants_counts")
+    # Stored first, so that Spark knows the small size of the header table when it plans the join.
+    write_parquet(vcf.vcf_headers(_lines(spark, root)).select("file_name", "samples"), f"{out}/samples")
+    headers = spark.read.parquet(f"{out}/samples").where("samples is not null")
+    write_parquet(P.carrier_counts(_lines(spark, root), _aligned(spark, root), headers), f"{out}/counts")
+    return spark.read.parquet(f"{out}/counts")

@@ -9,25 +9,25 @@ SITES = "file_name string, line_no int, chrom string, pos long, ref string, alts
 def test_left_align_in_repeat(spark):
     genome = spark.createDataFrame([("1", 1, "GCA"), ("1", 4, "CAT")], "chrom string, start long, seq string")
     sites = spark.createDataFrame([("f", 1, "1", 3, "ACA", ["A"], 30.0)], SITES)
-    r = normalize_variants(sites, genome, flank=5).collect()[0]
-    assert (r.pos, r.ref, r.alt, r.ref_mismatch, r.flank_exhausted) == (1, "GCA", "G", False, False)
+    r = normalize_variants(sites, genome).collect()[0]
+    assert (r.pos, r.ref, r.alt, r.ref_ok) == (1, "GCA", "G", True)
 
 
 def test_ref_mismatch_and_trim_without_genome(spark):
     genome = spark.createDataFrame([("1", 1, "GCACAT")], "chrom string, start long, seq string")
     sites = spark.createDataFrame([("f", 1, "1", 2, "TT", ["GT"], 30.0)], SITES)
-    r = normalize_variants(sites, genome, flank=5).collect()[0]
-    assert r.ref_mismatch is True
+    r = normalize_variants(sites, genome).collect()[0]
+    assert (r.pos, r.ref, r.alt, r.ref_ok) == (2, "TT", "GT", False)
     r = normalize_variants(sites).collect()[0]
-    assert (r.pos, r.ref, r.alt, r.ref_mismatch) == (2, "T", "G", None)
+    assert (r.pos, r.ref, r.alt, r.ref_ok) == (2, "T", "G", None)
 
 
 def test_normalize_is_idempotent(spark):
     genome = spark.createDataFrame([("1", 1, "GCACATTTTG")], "chrom string, start long, seq string")
     sites = spark.createDataFrame([("f", 1, "1", 6, "TTT", ["T"], 30.0), ("f", 2, "1", 3, "ACA", ["A"], 30.0)], SITES)
-    once = normalize_variants(sites, genome, flank=8)
+    once = normalize_variants(sites, genome)
     again = normalize_variants(
-        once.selectExpr("file_name", "line_no", "chrom", "pos", "ref", "array(alt) as alts", "30.0d as qual"), genome, flank=8
+        once.selectExpr("file_name", "line_no", "chrom", "pos", "ref", "array(alt) as alts", "30.0d as qual"), genome
     )
     def key(rows):
         return sorted((r.line_no, r.pos, r.ref, r.alt) for r in rows)
@@ -74,11 +74,11 @@ def test_prepare_variants_dense_merge(spark):
     ]
 
 
-def test_shift_reaching_the_flank_is_flagged(spark):
-    # A 12-base run of T: deleting one T at its end shifts left past a 4-base flank.
-    genome = spark.createDataFrame([("1", 1, "GTTTTTTTTTTTTC")], "chrom string, start long, seq string")
-    sites = spark.createDataFrame([("f", 1, "1", 12, "TT", ["T"], 30.0)], SITES)
-    r = normalize_variants(sites, genome, flank=4).collect()[0]
-    assert r.flank_exhausted is True and r.pos == 8
-    r = normalize_variants(sites, genome, flank=20).collect()[0]
-    assert (r.pos, r.ref, r.alt, r.flank_exhausted) == (1, "GT", "G", False)
+def test_a_shift_is_as_long_as_its_repeat(spark):
+    # Runs of T longer than any first look to the left: one ends at G, one at an unknown base.
+    genome = spark.createDataFrame(
+        [("1", 1, "G" + "T" * 3000), ("1", 3002, "TTC"), ("2", 1, "ACGN" + "t" * 700 + "C")], "chrom string, start long, seq string"
+    )
+    rows = [("f", 1, "1", 3002, "TT", ["T"], 30.0), ("f", 2, "chr2", 703, "TT", ["T"], 30.0)]
+    r = sorted(normalize_variants(spark.createDataFrame(rows, SITES), genome).collect())
+    assert [(x.pos, x.ref, x.alt, x.ref_ok) for x in r] == [(1, "GT", "G", True), (5, "TT", "T", True)]
