@@ -78,9 +78,24 @@ def mark_copies(
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """The documents without the copies that `mark_copies` rejects; all columns stay."""
-    copies = mark_copies(docs, id_col, text_col, keep).where(~F.col("kept")).select(id_col)
-    return docs.join(stored(copies, "copies"), id_col, "left_anti").select(docs.columns)
+    """One document of each text, the one that `mark_copies` keeps; all columns stay.
+
+    Rows are told apart by id and text. Of rows that repeat both, or that share
+    a text without any id, one stays. An id that stands for several texts loses
+    only those that are copies.
+    """
+    marks = mark_copies(docs, id_col, text_col, keep).select(F.col(id_col).alias("id"), "text_sha256", "kept")
+    rows = marks.groupBy("id", "text_sha256", "kept").agg(F.count("*").alias("n"))
+    copies = stored(rows.where("n > 1 or not kept"), "copies")
+    text = F.sha2(lower_ascii(text_or_empty(f"docs.{text_col}")), 256)
+    same = F.col(f"docs.{id_col}").eqNullSafe(F.col("copies.id")) & (text == F.col("copies.text_sha256"))
+    alias = docs.alias("docs")
+    single = alias.join(copies.alias("copies"), same, "left_anti").select("docs.*")
+    repeated = copies.where("kept")
+    if repeated.isEmpty():
+        return single
+    found = alias.join(repeated.alias("copies"), same).select("copies.id", "copies.text_sha256", F.struct("docs.*").alias("row"))
+    return single.unionByName(found.dropDuplicates(["id", "text_sha256"]).select("row.*"))
 
 
 # What `exact_copies` returns, in DuckDB's SQL.

@@ -93,7 +93,7 @@ def mix(
     max_passes: int = MAX_PASSES,
     seed: int = 42,
 ) -> DataFrame:
-    """One row per document: id, size, source_size, target, taken, positions.
+    """One row per document: id, size, source_size, target, taken, positions, source.
 
     `size` is the number of words, 0 for a null or empty text. `taken` is the
     number of words that the mix takes from the document, repeats counted: at
@@ -159,6 +159,7 @@ def mix(
         "target",
         taken.alias("taken"),
         positions.alias("positions"),
+        F.col("source").alias(source_col),
     )
 
 
@@ -168,18 +169,21 @@ def in_training_order(mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return mixed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", **options) -> DataFrame:
     """The documents as the training reads them: whole, repeated and in order.
 
     A document appears once for every pass, where a pass that the target cuts
     off counts if at least half of the document is taken. All columns stay.
+    Rows of a source that repeat an id, or have none, are read equally often.
     """
-    plan = mix(docs, id_col, **options)
+    plan = mix(docs, id_col, source_col=source_col, **options).where("taken > 0")
     passes = F.slice("positions", F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))
-    placed = plan.where("taken > 0").select(F.col(id_col).alias("id"), F.explode(passes).alias("due"))
-    by_id = docs.alias("docs").join(placed.alias("placed"), F.col(f"docs.{id_col}") == F.col("placed.id"))
+    placed = plan.groupBy(F.col(id_col).alias("id"), F.col(source_col).alias("of")).agg(F.max(passes).alias("passes"))
+    due_rows = placed.select("id", "of", F.explode("passes").alias("due"))
+    same = F.col(f"docs.{id_col}").eqNullSafe(F.col("placed.id")) & F.col(f"docs.{source_col}").eqNullSafe(F.col("placed.of"))
     at = F.col("placed.due")
-    return by_id.repartitionByRange(at).sortWithinPartitions(at).select("docs.*")
+    joined = docs.alias("docs").join(due_rows.alias("placed"), same)
+    return joined.repartitionByRange(at).sortWithinPartitions(at).select("docs.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
