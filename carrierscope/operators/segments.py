@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrierscope.functions import chrom_of_key, pos_of_key, strip_chr
+
 SHORT_MB = 0.5
 LONG_MB = 5.0
 
@@ -36,6 +38,27 @@ def classify_roh(segments: DataFrame) -> DataFrame:
     )
 
 
+def hits_in_roh(hits: DataFrame, segments: DataFrame) -> DataFrame:
+    """Every distinct hit, with the longest HBD segment of its own carrier that holds it.
+
+    A recessive variant is a stronger candidate inside such a run. Hits outside
+    any run stay, with in_roh false and no length or class.
+    """
+    runs = segments.where(F.col("kind") == "hbd").select(
+        "id1", strip_chr(F.col("chrom")).alias("contig"), "start", "end", length_mb().alias("len_mb")
+    )
+    hit = ["sample_id", "variant_key", "symbol", "alt_count"]
+    place = pos_of_key("variant_key")
+    holds = (
+        (F.col("sample_id") == F.col("id1"))
+        & (strip_chr(chrom_of_key("variant_key")) == F.col("contig"))
+        & place.between(F.col("start"), F.col("end"))
+    )
+    longest = hits.select(*hit).distinct().join(runs, holds, "left").groupBy(*hit).agg(F.max("len_mb").alias("roh_mb"))
+    in_roh = F.col("roh_mb").isNotNull()
+    return longest.select(*hit, in_roh.alias("in_roh"), "roh_mb", F.when(in_roh, roh_class(F.col("roh_mb"))).alias("roh_class"))
+
+
 def categories(roster: DataFrame) -> DataFrame:
     """Distinct (sample_id, category) with a category."""
     return roster.where(F.col("category").isNotNull()).select("sample_id", "category").distinct()
@@ -105,7 +128,7 @@ def roh_ibd_summary(
     - 'roh_class_count': the same, number of segments;
     - 'ibd_category_pairs': per category pair, number of IBD segments;
     - 'ibd_pairs_in_category': per haplotype pair of `category`, total Mb;
-    - 'high_burden_gene' (when curated hits are given): genes with more
+    - 'high_burden_gene' (when case hits are given): genes with more
       than 20 distinct (variant, sample) pairs over HIGH, MODERATE and LOW.
     """
     parts = [

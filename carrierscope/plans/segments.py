@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carrierscope.config import new_run_dir
 from carrierscope.operators import reads as RD
 from carrierscope.operators import segments as S
+from carrierscope.plans.cohort import CASE_HITS_SQL, staged_job
 from carrierscope.sources.tables import Tables
 
 
@@ -29,9 +30,16 @@ def ibd_pairs(spark: SparkSession, root: str) -> DataFrame:
     return S.ibd_pairs(t.hap_segments, t.sample_roster, "north")
 
 
+def hits_in_roh(spark: SparkSession, root: str) -> DataFrame:
+    """Which prioritised case hits lie in a run of homozygosity of their carrier."""
+    return S.hits_in_roh(staged_job(spark, root, "hits_in_roh").cohort_hits("case"), Tables(spark, root).hap_segments)
+
+
 def roh_ibd_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The segment study of one category, with its list of genes that many case hits fall into."""
     t = Tables(spark, root)
-    return S.roh_ibd_summary(t.hap_segments, t.sample_roster, "north")
+    hits = staged_job(spark, root, "roh_ibd_summary").cohort_hits("case")
+    return S.roh_ibd_summary(t.hap_segments, t.sample_roster, "north", hits)
 
 
 def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -67,6 +75,16 @@ where id1 in (select sample_id from {_CATS} where category = 'north')
 group by 1, 2
 """
 
+HITS_IN_ROH_SQL = f"""
+with hits as (select distinct sample_id, variant_key, symbol, alt_count from ({CASE_HITS_SQL}) c)
+select h.sample_id, h.variant_key, h.symbol, h.alt_count, max(r.id1) is not null as in_roh, max(r.len_mb) as roh_mb,
+       arg_max(r.roh_class, r.len_mb) as roh_class
+from hits h left join ({CLASSIFY_ROH_SQL}) r
+  on h.sample_id = r.id1 and regexp_replace(split_part(h.variant_key, ':', 1), '^chr', '') = regexp_replace(r.chrom, '^chr', '')
+ and try_cast(split_part(h.variant_key, ':', 2) as bigint) between r.start and r."end"
+group by all
+"""
+
 IBD_PAIRS_SQL = f"""
 select concat_ws('_', id1, hapid1, id2, hapid2) as pair, chrom, ("end" - start) / 1000000 as len_mb, lod
 from hap_segments

@@ -17,6 +17,7 @@ CASES = [
     ("classify_roh", S.classify_roh, S.CLASSIFY_ROH_SQL),
     ("roh_totals", S.roh_totals, S.ROH_TOTALS_SQL),
     ("roh_by_class", S.roh_by_class, S.ROH_BY_CLASS_SQL),
+    ("hits_in_roh", S.hits_in_roh, S.HITS_IN_ROH_SQL),
     ("ibd_pairs", S.ibd_pairs, S.IBD_PAIRS_SQL),
     ("mark_duplicates", S.mark_duplicates, S.MARK_DUPLICATES_SQL),
     ("sort_by_position", S.sort_by_position, S.SORT_BY_POSITION_SQL),
@@ -62,3 +63,20 @@ def test_range_lookup_gaps_and_edges(spark):
     got = {(r.chrom, r.pos): r.shard for r in range_lookup(points, ranges, bin_size=1000).collect()}
     assert got == {("1", 1): "a", ("1", 100): "a", ("1", 101): None, ("1", 150): "b",
                    ("1", 3_000_000): "c", ("2", 5): None}
+
+
+def test_hits_take_the_longest_run_of_their_own_sample(spark):
+    from carrierscope.operators.segments import hits_in_roh
+
+    hits = [("s1", "1:3000000:/A", None, 1), ("s1", "1:3000000:/A", None, 1), ("s1", "2:5:/C", "G", 2), ("s2", "1:9000001:/A", "G", 1)]
+    runs = [("hbd", "s1", "chr1", 2_900_000, 3_000_000), ("hbd", "s1", "1", 3_000_000, 9_000_000), ("ibd", "s1", "2", 1, 9), ("hbd", "s2", "1", 1, 9_000_000)]
+    found = hits_in_roh(
+        spark.createDataFrame(hits, "sample_id string, variant_key string, symbol string, alt_count int"),
+        spark.createDataFrame(runs, "kind string, id1 string, chrom string, start long, `end` long"),
+    )
+    assert {tuple(r) for r in found.collect()} == {
+        ("s1", "1:3000000:/A", None, 1, True, 6.0, "Long"),
+        ("s1", "2:5:/C", "G", 2, False, None, None),
+        ("s2", "1:9000001:/A", "G", 1, False, None, None),
+    }
+    assert found.count() == 3
