@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from carrierscope.functions import strip_chr, to_number
 from carrierscope.functions.columns import fields_from
-from carrierscope.operators.genotypes import filter_quality
+from carrierscope.operators.genotypes import SITE, fill_absent
 from carrierscope.operators.left_align import left_align
-from carrierscope.sources.vcf import read_vcf_genotypes, read_vcf_sites, vcf_headers, vcf_records
+from carrierscope.sources.vcf import read_vcf_sites, record_genotypes, vcf_headers, vcf_records
 
 RECORD = ["file_name", "line_no"]
 
@@ -105,41 +105,44 @@ def split_blocks(rows: DataFrame) -> DataFrame:
 
 
 def prepare_variants(
-    text_lines: DataFrame, genome: DataFrame | None = None, min_qual: float = 20.0
+    text_lines: DataFrame,
+    genome: DataFrame | None = None,
+    min_qual: float = 20.0,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Cohort calls: one row per prepared site (chrom, pos, ref, alt) and
     sample named in any header, with the genotype of that ALT ('1' for it,
     '0' for REF or another ALT; './.' for a no-call; '0/0' when no file has
     the sample there,
-    the first file by name winning), its dosage (null for a no-call) and the
-    number of called alleles.
+    the first record by file name and line winning), its dosage (null for a
+    no-call) and the number of called alleles.
     """
-    sites = read_vcf_sites(text_lines)
-    kept = sites.join(filter_quality(sites, min_qual).select(*RECORD), RECORD, "left_semi")
-    prepared = split_blocks(normalize_variants(kept, genome))
-    calls = read_vcf_genotypes(text_lines, keep_site=True).select(*RECORD, "sample_id", "gt")
-    per_alt = prepared.join(calls, RECORD).select(
-        "chrom", "pos", "ref", "alt", "sample_id", "file_name",
-        F.when(
-            F.col("gt").isNotNull(),
-            F.array_join(F.transform("gt", lambda a: F.when(a == F.col("alt_index") + 1, "1").otherwise("0")), "/"),
-        ).alias("gt"),
-        F.when(F.col("gt").isNotNull(), F.size(F.filter("gt", lambda a: a == F.col("alt_index") + 1))).alias("dosage"),
-        F.coalesce(F.size("gt"), F.lit(0)).alias("n_chr"),
+    headers = (vcf_headers(text_lines) if headers is None else headers).select("file_name", "samples")
+    sites = read_vcf_sites(text_lines).where(F.col("qual") > min_qual)
+    prepared = split_blocks(normalize_variants(sites, genome))
+    calls = (
+        prepared.join(record_genotypes(text_lines).select(*RECORD, "gts"), RECORD)
+        .join(headers, "file_name")
+        .select(*SITE, *RECORD, "alt_index", "samples", F.posexplode("gts").alias("_i", "gt"))
+        .withColumn("sample_id", F.get("samples", F.col("_i")))
+        .where(F.col("sample_id").isNotNull())
     )
-    site = ["chrom", "pos", "ref", "alt"]
-    first = per_alt.groupBy(*site, "sample_id").agg(
-        F.min_by(F.struct("gt", "dosage", "n_chr"), "file_name").alias("_c")
-    )
-    samples = vcf_headers(text_lines).select(F.explode("samples").alias("sample_id")).distinct()
-    grid = per_alt.select(*site).distinct().crossJoin(F.broadcast(samples))
-    return grid.join(first, [*site, "sample_id"], "left").select(
-        *site,
-        "sample_id",
-        F.when(F.col("_c").isNull(), F.lit("0/0")).otherwise(F.coalesce(F.col("_c.gt"), F.lit("./."))).alias("gt"),
-        F.when(F.col("_c").isNull(), F.lit(0)).otherwise(F.col("_c.dosage")).cast("int").alias("alt_count"),
-        F.when(F.col("_c").isNull(), F.lit(2)).otherwise(F.col("_c.n_chr")).cast("int").alias("n_chr"),
+    this = F.col("alt_index") + 1
+    marks = F.array_join(F.transform("gt", lambda a: F.when(a == this, "1").otherwise("0")), "/")
+    call = {
+        "gt": F.coalesce(marks, F.lit("./.")),
+        "alt_count": F.when(F.col("gt").isNotNull(), F.size(F.filter("gt", lambda a: a == this))),
+        "n_chr": F.when(F.col("gt").isNotNull(), F.size("gt")).otherwise(0),
+    }
+    first = (
+        calls.select(*SITE, "sample_id", *RECORD, "alt_index", F.struct(*[v.alias(k) for k, v in call.items()]).alias("_c"))
+        .repartition(*SITE)
+        .groupBy(*SITE, "sample_id")
+        .agg(F.min_by("_c", F.struct(*RECORD, "alt_index")).alias("_c"))
+        .select(*SITE, "sample_id", "_c.*")
     )
+    samples = headers.select(F.explode("samples").alias("sample_id"))
+    return fill_absent(first, samples, {"gt": F.lit("0/0"), "alt_count": F.lit(0), "n_chr": F.lit(2)})
 
 
 def carrier_counts(text_lines: DataFrame, aligned: DataFrame, headers: DataFrame, min_qual: float = 20.0) -> DataFrame:

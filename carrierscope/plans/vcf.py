@@ -18,8 +18,16 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).text_lines
 
 
+def stored_headers(spark: SparkSession, root: str) -> DataFrame:
+    """The header facts of every VCF file, stored first, so that Spark knows
+    their small size when it plans the joins with the record lines."""
+    headers = vcf.vcf_headers(_lines(spark, root))
+    path = write_parquet(headers, new_run_dir(spark, "vcf_headers"))
+    return spark.read.schema(headers.schema).parquet(path)
+
+
 def _calls(spark: SparkSession, root: str) -> DataFrame:
-    return vcf.read_vcf_genotypes(_lines(spark, root), keep_site=True)
+    return vcf.read_vcf_genotypes(_lines(spark, root), keep_site=True, headers=stored_headers(spark, root))
 
 
 def read_vcf_sites(spark: SparkSession, root: str) -> DataFrame:
@@ -27,12 +35,12 @@ def read_vcf_sites(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_vcf_genotypes(spark: SparkSession, root: str) -> DataFrame:
-    return vcf.read_vcf_genotypes(_lines(spark, root))
+    return vcf.read_vcf_genotypes(_lines(spark, root), headers=stored_headers(spark, root))
 
 
 def vcf_csq_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Flattens every CSQ entry and writes the table (Parquet) under `out_dir`."""
-    out = vcf.vcf_csq_table(_lines(spark, root))
+    out = vcf.vcf_csq_table(_lines(spark, root), stored_headers(spark, root))
     path = (out_dir or new_run_dir(spark, "vcf_csq_table")) + "/csq"
     write_parquet(out, path)
     return spark.read.parquet(path)
@@ -63,23 +71,21 @@ def genotype_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_allele_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    return G.cohort_allele_frequencies(_calls(spark, root))
+    return G.cohort_allele_frequencies(vcf.record_genotypes(_lines(spark, root)))
 
 
 def cohort_allele_counts(spark: SparkSession, root: str) -> DataFrame:
-    lines = _lines(spark, root)
-    return G.cohort_allele_counts(lines, vcf.read_vcf_genotypes(lines, keep_site=True))
+    return G.cohort_allele_counts(_lines(spark, root), stored_headers(spark, root))
 
 
 def consequence_dosage(spark: SparkSession, root: str) -> DataFrame:
-    lines = _lines(spark, root)
-    return G.consequence_dosage(lines, vcf.read_vcf_genotypes(lines, keep_site=True))
+    return G.consequence_dosage(_lines(spark, root), stored_headers(spark, root))
 
 
 def merge_samples(spark: SparkSession, root: str) -> DataFrame:
-    lines = _lines(spark, root)
-    samples = vcf.vcf_headers(lines).select(F.explode("samples").alias("sample_id"))
-    return G.merge_samples(vcf.read_vcf_genotypes(lines, keep_site=True), samples)
+    headers = stored_headers(spark, root)
+    calls = vcf.read_vcf_genotypes(_lines(spark, root), keep_site=True, headers=headers)
+    return G.merge_samples(calls, headers.select(F.explode("samples").alias("sample_id")))
 
 
 # The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.
@@ -271,7 +277,8 @@ def normalize_variants_left_aligned(spark: SparkSession, root: str) -> DataFrame
 def prepare_variants(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Cohort calls from the landed VCF batches, written as Parquet."""
     path = (out_dir or new_run_dir(spark, "prepare_variants")) + "/calls"
-    calls = P.prepare_variants(_lines(spark, root), Tables(spark, root).genome_tiles)
+    headers = stored_headers(spark, root)
+    calls = P.prepare_variants(_lines(spark, root), Tables(spark, root).genome_tiles, headers=headers)
     write_parquet(calls, path, sort_by=("chrom", "pos"))
     return spark.read.parquet(path)
 
@@ -279,8 +286,6 @@ def prepare_variants(spark: SparkSession, root: str, out_dir: str | None = None)
 def prepare_variants_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per-sample allele counts of the prepared calls, written as Parquet for the carrier join."""
     out = out_dir or new_run_dir(spark, "prepare_variants_counts")
-    # Stored first, so that Spark knows the small size of the header table when it plans the join.
-    write_parquet(vcf.vcf_headers(_lines(spark, root)).select("file_name", "samples"), f"{out}/samples")
-    headers = spark.read.parquet(f"{out}/samples").where("samples is not null")
+    headers = stored_headers(spark, root).where("samples is not null")
     write_parquet(P.carrier_counts(_lines(spark, root), _aligned(spark, root), headers), f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")

@@ -4,7 +4,8 @@ Parsing is done with Spark string and array expressions on the line table, so
 files of any size split across tasks by line, and all files are parsed in one
 job. Per-file header facts (sample names from '#CHROM', CSQ field names from
 the '##INFO=<ID=CSQ' line) form a small table with one row per file that is
-joined back on file_name.
+joined back on file_name. Readers take it as `headers`: where it was stored
+first, Spark knows its size and joins it without moving the record lines.
 """
 
 from __future__ import annotations
@@ -130,7 +131,42 @@ def parse_genotype(sample_field: F.Column) -> dict:
     }
 
 
-def read_vcf_genotypes(text_lines: DataFrame, keep_site: bool = False) -> DataFrame:
+def record_genotypes(text_lines: DataFrame) -> DataFrame:
+    """One row per record with ref, alts, the CSQ text and `gts`, the allele
+    indexes of every sample in file order (null for a no-call)."""
+    f = F.col("_f")
+    return vcf_records(text_lines).select(
+        "file_name",
+        "line_no",
+        F.get(f, 3).alias("ref"),
+        F.split(F.get(f, 4), ",").alias("alts"),
+        csq_text(F.get(f, 7)).alias("csq"),
+        F.transform(fields_from(f, 10), lambda s: parse_genotype(s)["gt"]).alias("gts"),
+    )
+
+
+def record_consequences(text_lines: DataFrame, fields: dict[str, str], headers: DataFrame | None = None) -> DataFrame:
+    """The rows of `record_genotypes` with the file's sample names, once for
+    every distinct combination of the named CSQ fields (name -> column) in the
+    record. Everything comes from the record's own line."""
+    heads = (vcf_headers(text_lines) if headers is None else headers).select("file_name", "samples", "csq_ix")
+
+    def values(entry: F.Column) -> F.Column:
+        parts = F.split(entry, r"\|", -1)
+        return F.struct(
+            *[F.nullif(F.get(parts, F.col("csq_ix")[name] - 1), F.lit("")).alias(to) for name, to in fields.items()]
+        )
+
+    rows = record_genotypes(text_lines).where(F.col("csq").isNotNull()).join(heads, "file_name")
+    distinct = F.array_distinct(F.transform(F.split("csq", ","), values))
+    return rows.select("file_name", "line_no", "ref", "alts", "gts", "samples", F.explode(distinct).alias("_v")).select(
+        "*", "_v.*"
+    ).drop("_v")
+
+
+def read_vcf_genotypes(
+    text_lines: DataFrame, keep_site: bool = False, headers: DataFrame | None = None
+) -> DataFrame:
     """One row per record and sample: gt (allele indexes, null for a no-call),
     phased, dp and gl. Sample names come from the file's header.
 
@@ -138,7 +174,7 @@ def read_vcf_genotypes(text_lines: DataFrame, keep_site: bool = False) -> DataFr
     text are kept for downstream genotype operators.
     """
     recs = vcf_records(text_lines)
-    heads = vcf_headers(text_lines).select("file_name", "samples")
+    heads = (vcf_headers(text_lines) if headers is None else headers).select("file_name", "samples")
     site = _site_columns() + [F.get(F.col("_f"), 7).alias("info_text")] if keep_site else []
     long = recs.join(heads, "file_name").select(
         "file_name",
@@ -160,13 +196,13 @@ def csq_text(info: F.Column) -> F.Column:
     return F.when(info.rlike(r"(^|;)CSQ="), F.regexp_extract(info, r"(?:^|;)CSQ=([^;]*)", 1))
 
 
-def csq_entries(text_lines: DataFrame) -> DataFrame:
+def csq_entries(text_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One row per record and CSQ entry with the record's site columns and the
     entry's fields (`_csq`, split on '|') plus the file's CSQ field names."""
     recs = vcf_records(text_lines).withColumn("_csq", csq_text(F.get(F.col("_f"), 7))).where(
         F.col("_csq").isNotNull()
     )
-    heads = vcf_headers(text_lines).select("file_name", "csq_fields", "csq_ix")
+    heads = (vcf_headers(text_lines) if headers is None else headers).select("file_name", "csq_fields", "csq_ix")
     return recs.join(heads, "file_name").select(
         "file_name",
         "line_no",
@@ -187,10 +223,10 @@ def csq_field(name: str) -> F.Column:
     return F.nullif(F.get(F.col("_e"), idx - 1), F.lit(""))
 
 
-def vcf_csq_table(text_lines: DataFrame) -> DataFrame:
+def vcf_csq_table(text_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One annotation row per CSQ entry: the VCF-input form of the annotation table."""
     f = F.col("_f")
-    return csq_entries(text_lines).select(
+    return csq_entries(text_lines, headers).select(
         "file_name",
         F.concat_ws("_", F.get(f, 0), F.get(f, 1), F.concat(F.get(f, 3), F.lit("/"), F.get(f, 4))).alias(
             "uploaded_variation"
@@ -218,7 +254,7 @@ def _vcf_alt_for(csq_allele: F.Column, ref: F.Column, alts: F.Column) -> F.Colum
     )
 
 
-def csq_annotation_table(text_lines: DataFrame, roster: DataFrame) -> DataFrame:
+def csq_annotation_table(text_lines: DataFrame, roster: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """CSQ entries laid out as the annotator's tab table (same column names,
     text values, '-' for missing) so the tabular jobs can run on VCF input.
 
@@ -229,7 +265,8 @@ def csq_annotation_table(text_lines: DataFrame, roster: DataFrame) -> DataFrame:
     from carrierscope.config import VEP_COLUMNS
 
     f = F.col("_f")
-    entries = csq_entries(text_lines)
+    headers = vcf_headers(text_lines) if headers is None else headers
+    entries = csq_entries(text_lines, headers)
     alts = F.split(F.get(f, 4), ",")
     cols = {
         "Uploaded_variation": F.concat_ws("_", F.get(f, 0), F.get(f, 1), F.concat(F.get(f, 3), F.lit("/"), F.get(f, 4))),
@@ -240,7 +277,7 @@ def csq_annotation_table(text_lines: DataFrame, roster: DataFrame) -> DataFrame:
         if name not in cols:
             cols[name] = F.coalesce(csq_field(name), F.lit("-"))
     rows = entries.select("file_name", *[cols[c].alias(c) for c in VEP_COLUMNS])
-    samples = vcf_headers(text_lines).select("file_name", F.explode("samples").alias("sample_id"))
+    samples = headers.select("file_name", F.explode("samples").alias("sample_id"))
     cohorts = samples.join(roster.select("sample_id", "cohort").distinct(), "sample_id").select(
         "file_name", "cohort"
     ).distinct()

@@ -13,7 +13,7 @@ from carrierscope.operators import segments as S
 from carrierscope.operators.prioritize import prioritize
 from carrierscope.plans.cohort import curate
 from carrierscope.sources.frq import convert_frq_counts
-from carrierscope.sources.vcf import read_vcf_genotypes
+from carrierscope.sources.vcf import read_vcf_genotypes, record_genotypes
 from carrierscope.streaming.intake import JSON_LINES, TEXT_LINES
 
 
@@ -118,21 +118,22 @@ def test_frq_conversion_first_and_all_alts(spark):
     ]
 
 
-def _calls(spark, gts, alts="G"):
+def _lines(spark, gts, alts="G"):
     header = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\t" + "\t".join(f"S{i}" for i in range(len(gts)))
     rec = f"1\t10\t.\tA\t{alts}\t50\tPASS\t.\tGT:DP:GL\t" + "\t".join(gts)
-    lines = spark.createDataFrame([("a.vcf", 1, header), ("a.vcf", 2, rec)], TEXT_LINES)
-    return read_vcf_genotypes(lines, keep_site=True)
+    return spark.createDataFrame([("a.vcf", 1, header), ("a.vcf", 2, rec)], TEXT_LINES)
 
 
 def test_cohort_frequencies(spark):
-    r = G.cohort_allele_frequencies(_calls(spark, ["0/0", "0/1", "1/1", "0/0", "./."])).collect()[0]
+    lines = _lines(spark, ["0/0", "0/1", "1/1", "0/0", "./."])
+    r = G.cohort_allele_frequencies(record_genotypes(lines)).collect()[0]
     assert (r.ref_freq, r.alt_freq, r.minor_freq, r.het_freq) == (0.625, 0.375, 0.375, 0.25)
 
 
 def test_likelihood_index_multiallelic(spark):
     gl = "0,1,2,3,4,5"
-    out = G.genotype_likelihoods(_calls(spark, [f"1/1:9:{gl}", f"0/2:9:{gl}", "./.:.:."], alts="G,T")).collect()
+    lines = _lines(spark, [f"1/1:9:{gl}", f"0/2:9:{gl}", "./.:.:."], alts="G,T")
+    out = G.genotype_likelihoods(read_vcf_genotypes(lines, keep_site=True)).collect()
     assert sorted((r.sample_id, r.gt_index, r.gl_called) for r in out) == [
         ("S0", 2, 2.0), ("S1", 3, 3.0), ("S2", None, None)
     ]

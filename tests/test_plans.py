@@ -1,6 +1,8 @@
 """Plan checks: no Python evaluation, no single-task window over fact rows,
 filters and column pruning reaching the Parquet scans."""
 
+import os
+
 import pytest
 
 from carrierscope.operators.annotate import cadd_percentile, clean_annotations, dedupe_annotations
@@ -41,3 +43,21 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(list_name), EqualTo(list_name,site_list)]" in plan
     assert "ReadSchema: struct<list_name:string,chrom:string,start:bigint>" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [vcf.read_vcf_genotypes, vcf.cohort_allele_counts, vcf.cohort_allele_frequencies, vcf.consequence_dosage],
+    ids=lambda q: q.__name__,
+)
+def test_record_lines_stay_where_they_are(spark, query):
+    """With a line table too large to broadcast, only the header table moves."""
+    root = data_dir("sf0.01")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", os.path.getsize(f"{root}/text_lines.parquet") // 4)
+    try:
+        plan = _plan(query(spark, root)).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    assert plan.count("text_lines.parquet") == 1
