@@ -31,7 +31,8 @@ ALL_LISTS = LEGACY_LISTS + ("DDR", "Candidate")
 class Preset:
     """What one generation of the pipeline does differently.
 
-    af_columns: frequency columns that decide rarity.
+    af_columns: frequency columns that decide rarity (None means every column
+        of the table whose name ends in AF, but for the overall maximum).
     gene_lists: list names counted into n_lists (None means every list).
     dedupe: whether whole-row duplicates are removed before ranking.
     control_exclude_impacts: impacts dropped from control rows on top of
@@ -39,7 +40,7 @@ class Preset:
     """
 
     name: str
-    af_columns: tuple[str, ...]
+    af_columns: tuple[str, ...] | None
     gene_lists: tuple[str, ...] | None
     dedupe: bool
     control_exclude_impacts: tuple[str, ...] = ()
@@ -47,12 +48,7 @@ class Preset:
 
 PRESETS = {
     # Every frequency column but the overall maximum; any gene list.
-    "current": Preset(
-        "current",
-        tuple(c for c in ALL_AF_COLUMNS if c != "MAX_AF"),
-        None,
-        True,
-    ),
+    "current": Preset("current", None, None, True),
     # Sixteen populations, five fixed lists, no deduplication.
     "legacy": Preset(
         "legacy",

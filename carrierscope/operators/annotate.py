@@ -1,7 +1,8 @@
 """Enrich, key, deduplicate, classify and rank annotation rows.
 
-Input is the annotator's tab table (`vep_annotations`): 40 text columns plus a
-cohort tag, '-' for missing. The chain is
+Input is the annotator's tab table (`vep_annotations`): text columns, '-' for
+missing, plus a cohort tag. Population frequency columns are found by name, so
+tables with other populations work alike. The chain is
 
     dedupe -> clean and key -> pLI -> gene-list count -> rarity -> CADD percentile
 
@@ -31,32 +32,37 @@ def af_name(column: str) -> str:
 
 
 def dedupe_annotations(vep: DataFrame) -> DataFrame:
-    """Whole-row distinct over every annotator column and the cohort.
+    """Whole-row distinct over every column of the table, the cohort included.
 
     Must run before ranking: duplicates would change the percentile's
     denominator.
     """
-    return vep.select(*RAW_COLUMNS).distinct()
+    return vep.distinct()
 
 
 def annotation_counts(vep: DataFrame) -> DataFrame:
     """Each distinct annotation row with how often it occurs (partial
     aggregation combines repeats before the shuffle)."""
     return (
-        vep.groupBy(*RAW_COLUMNS)
+        vep.groupBy(*vep.columns)
         .agg(F.count(F.lit(1)).alias("n"))
         .select("Uploaded_variation", "Feature", "cohort", "n")
     )
 
 
-def clean_annotations(vep: DataFrame, af_columns=PRESETS["current"].af_columns) -> DataFrame:
+def frequency_columns(vep: DataFrame) -> list[str]:
+    """The table's population frequency columns: names ending in AF, but for the overall maximum."""
+    return [c for c in vep.columns if c.endswith("AF") and c != "MAX_AF"]
+
+
+def clean_annotations(vep: DataFrame, af_columns=None) -> DataFrame:
     """Typed, keyed annotation rows.
 
     Frequencies and CADD become doubles with missing or non-numeric text as
     0.0; `variant_key` is the location without 'chr', ':/', and the allele;
     the symbol '-' becomes null. Of the frequency columns only their largest
     and smallest value are kept (`af_hi`, `af_lo`): that is all rarity needs,
-    and it keeps the plan narrow.
+    and it keeps the plan narrow. `af_columns` defaults to `frequency_columns`.
     """
     key = variant_key("Location", "Allele")
     return vep.select(
@@ -70,7 +76,7 @@ def clean_annotations(vep: DataFrame, af_columns=PRESETS["current"].af_columns)
         F.col("Feature_type").alias("feature_type"),
         F.col("IMPACT").alias("impact"),
         F.col("Consequence").alias("consequence"),
-        *frequency_range(af_columns),
+        *frequency_range(frequency_columns(vep) if af_columns is None else af_columns),
         numeric_or_zero("CADD_RAW").alias("cadd_raw"),
         numeric_or_zero("CADD_PHRED").alias("cadd_phred"),
     )
@@ -133,12 +139,20 @@ def join_gene_lists(rows: DataFrame, members: DataFrame, lists=None) -> DataFram
     )
 
 
+def join_list_flags(rows: DataFrame, members: DataFrame, lists) -> DataFrame:
+    """Adds one column per named gene list: 1 if the row's gene is on it, else 0."""
+    flags = members.groupBy("gene").pivot("list_name", list(lists)).agg(F.lit(1))
+    return rows.join(flags, "gene", "left").fillna(0, list(lists))
+
+
 def cadd_percentile(
     rows: DataFrame,
     by=("cohort", "chrom"),
     score: str = "cadd_raw",
     out: str = "cadd_pct",
     bucket_width: float = 0.5,
+    imputed: float = 0.0,
+    spread: int = 256,
 ) -> DataFrame:
     """percent_rank of `score` within each `by` group, rounded half up to 3 decimals.
 
@@ -148,6 +162,8 @@ def cadd_percentile(
     count rows per distinct score (repeats, such as the imputed 0, combine
     map-side), prefix-sum the per-bucket totals of a small bucket table,
     rank distinct scores within each score bucket, and join the rank back.
+    The `imputed` score of rows without one can hold most of a chromosome; in
+    that join its rows are spread over `spread` keys by a hash of the variant.
     """
     by = list(by)
     counts = (
@@ -172,7 +188,11 @@ def cadd_percentile(
         score,
         ratio_half_up(F.col("_before") + F.col("_within"), F.col("_total") - 1).alias(out),
     )
-    return rows.join(ranks, [*by, score], "left")
+    missing = F.col(score) == imputed
+    slots = F.when(missing, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    ranks = ranks.withColumn("_slot", F.explode(slots))
+    slot = F.when(missing, F.pmod(F.xxhash64("variant_key"), F.lit(spread)).cast("int")).otherwise(F.lit(0))
+    return rows.withColumn("_slot", slot).join(ranks, [*by, score, "_slot"], "left").drop("_slot")
 
 
 ANNOTATED_COLUMNS = (
@@ -198,7 +218,7 @@ def annotate(
     whole-row distinct - the widest shuffle of the job - runs once, and the
     stored table cuts the lineage for recovery.
     """
-    raw = dedupe_annotations(vep) if preset.dedupe else vep.select(*RAW_COLUMNS)
+    raw = dedupe_annotations(vep) if preset.dedupe else vep
     rows = clean_annotations(raw, preset.af_columns)
     rows = join_pli(rows, pli)
     rows = join_gene_lists(rows, members, preset.gene_lists)

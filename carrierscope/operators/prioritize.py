@@ -41,18 +41,20 @@ def roster_members(roster: DataFrame, cohort: str | None = None) -> DataFrame:
     return r
 
 
-def carriers(counts: DataFrame, roster: DataFrame, min_ac: int = 1) -> DataFrame:
+def carriers(counts: DataFrame, roster: DataFrame, min_ac: int = 1, keys: DataFrame | None = None) -> DataFrame:
     """One row per (variant_key, roster sample, cohort) with alt_count >= min_ac.
 
     Repeated count rows collapse to one, keeping the largest count; a 'chr'
     prefix on the key is removed so both naming styles meet. Filtering before
-    the aggregation keeps the shuffle to carrier rows only.
+    the aggregation keeps the shuffle to carrier rows only. With `keys`, only
+    the variants in its column variant_key are kept, before anything else.
     """
-    best = (
-        counts.where(F.col("alt_count") >= min_ac)
-        .groupBy(strip_chr("key").alias("variant_key"), "sample_id")
-        .agg(F.max("alt_count").alias("alt_count"))
+    rows = counts.where(F.col("alt_count") >= min_ac).select(
+        strip_chr("key").alias("variant_key"), "sample_id", "alt_count"
     )
+    if keys is not None:
+        rows = rows.join(keys.select("variant_key"), "variant_key", "left_semi")
+    best = rows.groupBy("variant_key", "sample_id").agg(F.max("alt_count").alias("alt_count"))
     return best.join(roster_members(roster), "sample_id")
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from carrierscope.config import PRESETS, Params, Preset, new_run_dir
 from carrierscope.operators.annotate import (
     ANNOTATE_COHORT_SQL,
-    ANNOTATED_COLUMNS,
     annotate,
     annotation_counts,
     cadd_percentile,
@@ -72,12 +71,14 @@ class CohortJob:
         annotated: DataFrame | None = None,
         vep: DataFrame | None = None,
         work_dir: str | None = None,
+        keep_ranked: bool = False,
     ):
         """`vep` replaces the landed annotation table with rows of the same
         layout from another source (for example annotated VCFs);
         `annotated` supplies an already ranked table. With `work_dir` (on
-        shared storage) the enriched rows and the ranked table are written
-        there once and later stages read them back."""
+        shared storage) the enriched rows, the prioritised rows and the
+        carrier hits are written there once and later stages read them back;
+        `keep_ranked` also writes the whole ranked table."""
         self.spark = spark
         self.t = Tables(spark, root)
         self.params = params
@@ -85,6 +86,14 @@ class CohortJob:
         self._annotated = annotated
         self._vep = vep
         self.work_dir = work_dir.rstrip("/") if work_dir else None
+        self.keep_ranked = keep_ranked
+
+    def _stored(self, rows: DataFrame, name: str, sort_by: tuple[str, ...] = ()) -> DataFrame:
+        """The rows, read back from a table by cohort under the work folder if there is one."""
+        if self.work_dir is None:
+            return rows
+        path = write_parquet(rows, f"{self.work_dir}/{name}", partition_by=("cohort",), sort_by=sort_by)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     @cached_property
     def annotated(self) -> DataFrame:
@@ -97,11 +106,7 @@ class CohortJob:
             vep, self.t.transcript_pli, self.t.gene_list_members,
             self.preset, p.rare1, p.rare2, stage_dir=stage,
         )
-        if self.work_dir is None:
-            return ranked
-        path = f"{self.work_dir}/ranked"
-        write_parquet(ranked, path, partition_by=("cohort",), sort_by=("chrom", "variant_key"))
-        return self.spark.read.parquet(path).select(*ANNOTATED_COLUMNS)
+        return self._stored(ranked, "ranked", ("chrom", "variant_key")) if self.keep_ranked else ranked
 
     @cached_property
     def prioritized(self) -> DataFrame:
@@ -109,15 +114,14 @@ class CohortJob:
         extra = self.preset.control_exclude_impacts
         if extra:
             rows = rows.where(~((F.col("cohort") == "control") & F.col("impact").isin(*extra)))
-        return rows
-
-    @cached_property
-    def carrier_rows(self) -> DataFrame:
-        return carriers(self.t.allele_counts, self.t.sample_roster, self.params.min_alt_count)
+        return self._stored(rows, "prioritized")
 
     @cached_property
     def carrier_hits(self) -> DataFrame:
-        return join_carriers(self.prioritized, self.carrier_rows)
+        """Prioritised rows of both cohorts with their carriers; the counts of other variants are left out first."""
+        keys = self.prioritized.select("variant_key").distinct()
+        found = carriers(self.t.allele_counts, self.t.sample_roster, self.params.min_alt_count, keys)
+        return self._stored(join_carriers(self.prioritized, found), "hits")
 
     def cohort_hits(self, cohort: str) -> DataFrame:
         return self.carrier_hits.where(F.col("cohort") == cohort)
@@ -182,7 +186,9 @@ class CohortJob:
             "final": f"{out}/final",
             "final_tsv": f"{out}/final_tsv",
         }
-        job = CohortJob(self.spark, self.t.root, self.params, self.preset, vep=self._vep, work_dir=out)
+        job = CohortJob(
+            self.spark, self.t.root, self.params, self.preset, vep=self._vep, work_dir=out, keep_ranked=True
+        )
         if self._annotated is not None:
             job._annotated = self._annotated
         rates = job.write_control_rates(out)
@@ -243,7 +249,7 @@ def lookup_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def annotate_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Ranked annotation rows of both cohorts; the job writes them per cohort."""
-    return staged_job(spark, root, "annotate_cohort").annotated
+    return staged_job(spark, root, "annotate_cohort", keep_ranked=True).annotated
 
 
 def prioritize_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -303,10 +309,11 @@ def prioritized_cases_vcf(spark: SparkSession, root: str, out_dir: str | None =
     """The flagship run from annotated VCFs: CSQ entries become annotation
     rows of each cohort with samples in the file, with the VCF population set,
     seven gene lists and LOW impact also dropped from control rows."""
+    from carrierscope.plans.vcf import stored_headers
     from carrierscope.sources.vcf import csq_annotation_table
 
     t = Tables(spark, root)
-    vep = csq_annotation_table(t.text_lines, t.sample_roster)
+    vep = csq_annotation_table(t.text_lines, t.sample_roster, stored_headers(spark, root))
     out = out_dir or new_run_dir(spark, "prioritize_cohort_vcf")
     paths = CohortJob(spark, root, preset=PRESETS["vcf"], vep=vep).run(out)
     return spark.read.parquet(paths["final"])

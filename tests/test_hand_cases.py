@@ -118,6 +118,22 @@ def test_frq_conversion_first_and_all_alts(spark):
     ]
 
 
+def test_unknown_population_decides_rarity_and_distinct(spark):
+    columns = ["Location", "Allele", "cohort", "Uploaded_variation", "Gene", "SYMBOL", "Feature", "Feature_type",
+               "IMPACT", "Consequence", "CADD_RAW", "CADD_PHRED", "AF", "NEW_AF", "MAX_AF"]
+    row = ["1:5", "G", "case", "v", "g", "s", "f", "Transcript", "HIGH", "x", "1", "2", "0"]
+    vep = spark.createDataFrame([[*row, "0.2", "0.2"], [*row, "0.2", "0.2"], [*row, "-", "0.9"]], columns)
+    rows = A.classify_rarity(A.clean_annotations(A.dedupe_annotations(vep)))
+    assert sorted(r.rare2 for r in rows.collect()) == ["NOB", "false"]
+
+
+def test_list_flags(spark):
+    rows = spark.createDataFrame([("a",), ("b",), (None,)], "gene string")
+    members = spark.createDataFrame([("a", "L1"), ("a", "L1"), ("a", "L3"), ("b", "L2")], "gene string, list_name string")
+    got = {r.gene: (r.L1, r.L2) for r in A.join_list_flags(rows, members, ["L1", "L2"]).collect()}
+    assert got == {"a": (1, 0), "b": (0, 1), None: (0, 0)}
+
+
 def _lines(spark, gts, alts="G"):
     header = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\t" + "\t".join(f"S{i}" for i in range(len(gts)))
     rec = f"1\t10\t.\tA\t{alts}\t50\tPASS\t.\tGT:DP:GL\t" + "\t".join(gts)

@@ -35,6 +35,13 @@ def test_percentile_window_is_partitioned(spark):
     assert windows and all("windowspecdefinition(cohort" in w for w in windows)
 
 
+def test_carriers_are_joined_once(spark):
+    """Every table of the job comes from one stored join of the prioritised variants with the counts."""
+    job = cohort.staged_job(spark, data_dir("sf0.001"), "carriers_once")
+    for table in (job.curated, job.final, job.control_rates, job.rates_by_draw):
+        assert "allele_counts.parquet" not in _plan(table)
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark):
     t = Tables(spark, data_dir("sf0.001"))
     from pyspark.sql import functions as F
