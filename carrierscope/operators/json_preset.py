@@ -57,7 +57,6 @@ def severity_terms(terms: DataFrame) -> DataFrame:
 
 def join_severity(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Inner join on the document's most severe consequence; unknown terms drop out."""
-    rows = rows.withColumn("most_severe_consequence", F.col("j.most_severe_consequence"))
     return rows.join(
         severity_terms(terms), rows["most_severe_consequence"] == F.col("so_term")
     ).drop("so_term")
@@ -91,7 +90,7 @@ def strict_rows(vep_json: DataFrame, pli: DataFrame, members: DataFrame, scores:
     rows = rows.join(lists_by_gene(members, LEGACY_LISTS), "gene", "left").withColumn(
         "n_lists", F.coalesce("n_lists", F.lit(0))
     )
-    return rows.join(site_score(scores, "cadd", "cadd"), ["chrom", "pos", "alt"], "left")
+    return rows.join(site_score(scores, "cadd", "cadd"), ["chrom", "pos", "alt"], "left").drop("j")
 
 
 STRICT_COLUMNS = (
@@ -112,7 +111,8 @@ def prioritize_strict(
     csq_count, and CADD at or above the `cadd_q` quantile (linear) of the
     sample's non-null CADD over its unfiltered rows. Nulls fail.
 
-    The per-sample quantile is a grouped aggregate joined back on sample_id.
+    The per-sample quantile is a grouped aggregate joined back on sample_id, so
+    `rows` is read twice and best comes from a stored table.
     """
     q = rows.groupBy("sample_id").agg(F.percentile(F.col("cadd"), F.lit(cadd_q)).alias("_q"))
     return (
@@ -130,17 +130,10 @@ def prioritize_strict(
     )
 
 
-def prioritize_json(
-    vep_json: DataFrame,
-    terms: DataFrame,
-    pli: DataFrame,
-    members: DataFrame,
-    scores: DataFrame,
-) -> DataFrame:
-    """Strict-filtered rows with the severity score of the document's most
+def prioritize_json(rows: DataFrame, terms: DataFrame, scores: DataFrame) -> DataFrame:
+    """Strict-filtered rows of `strict_rows` with the severity score of the document's most
     severe consequence and both FATHMM scores (null if absent)."""
-    kept = prioritize_strict(strict_rows(vep_json, pli, members, scores))
-    kept = join_severity(kept, terms)
+    kept = join_severity(prioritize_strict(rows), terms)
     kept = kept.join(site_score(scores, "fathmm_noncoding", "fathmm_nc"), ["chrom", "pos", "alt"], "left")
     kept = kept.join(site_score(scores, "fathmm_coding", "fathmm_c"), ["chrom", "pos", "alt"], "left")
     return kept.select(*STRICT_COLUMNS, "most_severe_consequence", "so_score", "fathmm_nc", "fathmm_c")

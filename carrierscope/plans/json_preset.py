@@ -31,9 +31,15 @@ def join_severity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def prioritize_strict(spark: SparkSession, root: str) -> DataFrame:
+def _strict_rows(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """The unfiltered rows of the strict filter, stored so that the documents are parsed once."""
     t = Tables(spark, root)
     rows = J.strict_rows(t.vep_json, t.transcript_pli, t.gene_list_members, t.site_scores)
+    return spark.read.schema(rows.schema).parquet(write_parquet(rows, f"{work}/rows"))
+
+
+def prioritize_strict(spark: SparkSession, root: str) -> DataFrame:
+    rows = _strict_rows(spark, root, new_run_dir(spark, "prioritize_strict"))
     return J.prioritize_strict(rows).select(*J.STRICT_COLUMNS)
 
 
@@ -41,8 +47,8 @@ def prioritize_json(spark: SparkSession, root: str, out_dir: str | None = None)
     """Runs the preset for every sample at once, stores the table and writes
     one headed TSV per sample (in a folder `sample=...`); returns the stored table."""
     t = Tables(spark, root)
-    out = J.prioritize_json(t.vep_json, t.consequence_terms, t.transcript_pli, t.gene_list_members, t.site_scores)
     work = out_dir or new_run_dir(spark, "prioritize_json")
+    out = J.prioritize_json(_strict_rows(spark, root, work), t.consequence_terms, t.site_scores)
     table = spark.read.schema(out.schema).parquet(write_parquet(out, f"{work}/table"))
     by_sample = table.repartition("sample_id").withColumn("sample", F.col("sample_id"))
     write_tsv(by_sample, f"{work}/by_sample", partition_by=("sample",))

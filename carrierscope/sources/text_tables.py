@@ -23,21 +23,32 @@ def read_vep_table(spark: SparkSession, paths, cohort: str | None = None) -> Dat
     """Annotator tab output: '##' meta lines are dropped and the '#'-prefixed
     header names the columns (trimmed). All values are read as text.
 
-    The header is found with one filtered scan (a single line reaches the
-    driver); the data is then read with that schema. The CSV reader's comment
-    option drops both the meta lines and the header line.
+    Every file is read by its own header; a column that some files lack is null
+    there. One header line per file reaches the driver, and each distinct
+    header gives one scan. Files without a header take the only one there is;
+    where headers differ they raise ValueError.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    header = (
-        spark.read.text(paths)
-        .where(F.col("value").startswith("#") & ~F.col("value").startswith("##"))
-        .limit(1)
+    lines = spark.read.text(paths)
+    heads = (
+        lines.where(F.col("value").startswith("#") & ~F.col("value").startswith("##"))
+        .select("_metadata.file_path", "value")
+        .distinct()
         .collect()
     )
-    if not header:
+    if not heads:
         raise ValueError("no '#' header line in the annotator output")
-    names = [c.strip() for c in header[0].value.lstrip("#").split("\t")]
-    df = spark.read.option("sep", "\t").option("comment", "#").schema(_strings(names)).csv(paths)
+    layouts: dict[tuple, list] = {}
+    for head in sorted(heads):
+        names = tuple(c.strip() for c in head.value.lstrip("#").split("\t"))
+        layouts.setdefault(names, []).append(head.file_path)
+    if len(layouts) > 1 and len({h.file_path for h in heads}) < len(lines.inputFiles()):
+        raise ValueError("files with different headers, and some without one")
+    reader = spark.read.option("sep", "\t").option("comment", "#")
+    tables = [(reader.schema(_strings(names)).csv(paths), files) for names, files in layouts.items()]
+    if len(tables) > 1:
+        tables = [(t.where(F.col("_metadata.file_path").isin(files)), files) for t, files in tables]
+    df = concat_tables(*[t for t, _ in tables])
     if cohort is not None:
         df = df.withColumn("cohort", F.lit(cohort))
     return df

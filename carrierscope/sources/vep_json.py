@@ -1,9 +1,9 @@
 """Annotator JSON output, one document per line (file_name, line_no, doc).
 
 Documents are parsed with `from_json` against an explicit schema (no schema
-inference pass over the data). A document that is not a JSON object lands in
-`_corrupt` and is skipped by the variant and consequence tables; `quarantine`
-returns those rows instead.
+inference pass over the data). A text that is not exactly one JSON object is
+skipped by the variant and consequence tables; `quarantine` returns those rows
+instead.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ DOC_SCHEMA = T.StructType(
                 T.StructType(
                     [
                         T.StructField("id", T.StringType()),
-                        T.StructField("start", T.LongType()),
+                        T.StructField("start", T.StringType()),
                         T.StructField(
                             "frequencies",
                             T.MapType(T.StringType(), T.MapType(T.StringType(), T.DoubleType())),
@@ -73,18 +73,22 @@ DOC_SCHEMA = T.StructType(
                 )
             ),
         ),
-        T.StructField("_corrupt", T.StringType()),
     ]
 )
 
-_PARSE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-
-
 def parse_docs(vep_json: DataFrame) -> DataFrame:
-    """Every row with `j`, the parsed document, and `parsed`, whether it is a JSON object."""
-    j = F.from_json(F.col("doc"), DOC_SCHEMA, _PARSE)
-    return vep_json.select("file_name", "line_no", j.alias("j")).withColumn(
-        "parsed", F.col("j").isNotNull() & F.col("j._corrupt").isNull()
+    """Every row with `j`, the parsed document, and `parsed`, whether it is a JSON object.
+
+    Read as the only element of an array, a document with anything after its
+    closing brace does not parse.
+    """
+    array = F.from_json(F.concat(F.lit("["), "doc", F.lit("]")), T.ArrayType(DOC_SCHEMA))
+    docs = vep_json.select("file_name", "line_no", array.alias("_a"))
+    return docs.select(
+        "file_name",
+        "line_no",
+        F.get("_a", F.lit(0)).alias("j"),
+        F.coalesce((F.size("_a") == 1) & F.get("_a", F.lit(0)).isNotNull(), F.lit(False)).alias("parsed"),
     )
 
 
@@ -127,7 +131,7 @@ def json_variants(vep_json: DataFrame) -> DataFrame:
         "genotype",
         F.col("j.most_severe_consequence").alias("most_severe_consequence"),
         first["id"].alias("rsid"),
-        first["start"].alias("co_start"),
+        first["start"].try_cast("long").alias("co_start"),
         first["frequencies"].alias("frequencies"),
     )
 
@@ -187,6 +191,7 @@ def consequence_rows(vep_json: DataFrame) -> DataFrame:
         F.col("_e.impact").alias("impact"),
         F.col("_e.gene").alias("gene"),
         F.col("_e.symbol").alias("symbol"),
+        msc.alias("most_severe_consequence"),
     ).drop("_e")
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carrierscope.operators.prioritize import carriers, join_carriers
-from carrierscope.streaming.intake import landed
 
 CARRIER_COLUMNS = ("cohort", "variant_key", "feature", "symbol", "sample_id", "alt_count")
 
@@ -63,6 +62,12 @@ def read_carrier_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path).where(F.col("variant_key").isNotNull()).select(*CARRIER_COLUMNS)
 
 
+def last_deliveries(rows: DataFrame) -> DataFrame:
+    """Of each sample, the rows of its last delivery by name."""
+    last = rows.groupBy("sample_id").agg(F.max("delivery").alias("delivery"))
+    return rows.join(last, ["sample_id", "delivery"], "left_semi").drop("delivery")
+
+
 def carrier_merge_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -70,15 +75,30 @@ def carrier_merge_stream(
     roster: DataFrame,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> str:
-    """Merge every delivery landed as a Parquet file of count rows, in arrival
-    order, one micro-batch per file by default; restartable from `checkpoint`."""
-    deliveries = landed(spark, landing_dir, COUNT_SCHEMA, None, max_files_per_trigger)
+    """Merge every delivery landed under `landing_dir`; restartable from `checkpoint`.
+
+    A delivery is a folder with any number of Parquet files of count rows. The
+    folders' names sort in the order of delivery, and one is complete before
+    the next begins. A micro-batch may see only some files of a delivery, so it
+    merges the whole folders that its files lie in. If it holds a sample twice,
+    the later delivery counts.
+    """
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("delivery")
+
+    def landed(reader) -> DataFrame:
+        return reader.schema(COUNT_SCHEMA).option("recursiveFileLookup", True).parquet(landing_dir).select("*", folder)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_carrier_batch(batch, prioritized, roster, table_path)
+        names = [r.delivery for r in batch.select("delivery").distinct().collect()]
+        whole = landed(spark.read).where(F.col("delivery").isin(names))
+        merge_carrier_batch(last_deliveries(whole), prioritized, roster, table_path)
 
+    stream = spark.readStream
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    deliveries = landed(stream)
     q = (
         deliveries.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from carrierscope.sources.frq import convert_frq_counts
 from carrierscope.sources.vcf import read_vcf_sites
-from carrierscope.sources.vep_json import json_variants
+from carrierscope.sources.vep_json import json_variants, quarantine
 from carrierscope.streaming import intake as I
-from carrierscope.streaming.carriers import merge_carrier_batch, read_carrier_table
+from carrierscope.streaming.carriers import COUNT_SCHEMA, carrier_merge_stream, merge_carrier_batch, read_carrier_table
 from oracle import assert_same
 
 # Made-up landed lines for the tests: two VCF files and one count file.
@@ -85,3 +85,35 @@ def test_carrier_merge_replaces_and_is_idempotent(spark):
     merge_carrier_batch(spark.createDataFrame([("1:200:/C", "S2", 0)], schema), prioritized, roster, table)
     rows = sorted(tuple(r) for r in read_carrier_table(spark, table).collect())
     assert rows == [("case", "1:100:/A", "T1", "G1", "S1", 2)]
+
+
+def test_delivery_of_several_files_keeps_all_rows(spark):
+    work = tempfile.mkdtemp(prefix="merge-")
+    keys = [f"1:{i}:/A" for i in range(4)]
+    prioritized = spark.createDataFrame(
+        [("case", k, "T", "G") for k in keys], "cohort string, variant_key string, feature string, symbol string"
+    )
+    roster = spark.createDataFrame([("S1", "case"), ("S2", "case")], "sample_id string, cohort string")
+
+    def deliver(name, rows):
+        spark.createDataFrame(rows, COUNT_SCHEMA).repartition(3).write.parquet(f"{work}/landing/{name}")
+
+    def merged(files):
+        path = carrier_merge_stream(spark, f"{work}/landing", prioritized, roster, f"{work}/t", f"{work}/ck", files)
+        return sorted((r.sample_id, r.variant_key) for r in read_carrier_table(spark, path).collect())
+
+    deliver("day 1", [(k, s, 1) for k in keys for s in ("S1", "S2")])
+    assert merged(1) == [(s, k) for s in ("S1", "S2") for k in keys]
+    # S1 comes twice more before the next run: its last delivery counts.
+    deliver("day 2", [(k, "S1", 1) for k in keys[:3]])
+    deliver("day 3", [(k, "S1", 1) for k in keys[:2]])
+    assert merged(None) == [("S1", k) for k in keys[:2]] + [("S2", k) for k in keys]
+
+
+def test_only_whole_documents_parse(spark):
+    # Made-up documents: a number given as text, text after the end, two objects, other kinds of values.
+    start = '{"input":"1\\t10\\t.\\tA\\tG","colocated_variants":[{"id":"rs1","start":"5"}]}'
+    docs = [start, start + " x", "{},{}", "5", "[{}]", "null", "", None, " {} "]
+    lines = spark.createDataFrame([("S1.vep.json", i, d) for i, d in enumerate(docs)], I.JSON_LINES)
+    assert sorted(r.line_no for r in quarantine(lines).collect()) == [1, 2, 3, 4, 5, 6, 7]
+    assert [r.co_start for r in json_variants(lines).where("alt is not null").collect()] == [5]

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from carrierscope.sources.sinks import read_tsv, write_tsv
 from carrierscope.sources.text_tables import (
     concat_tables, read_lookup, read_sample_tables, read_segments, read_vep_table,
@@ -25,6 +27,17 @@ def test_vep_table_header_and_meta_lines(spark):
     assert sorted(tuple(r) for r in df.collect()) == [("1_5_A/G", "1:5", "G", "case"), ("2_9_C/T", "chr2:9", "T", "case")]
 
 
+def test_each_vep_table_is_read_by_its_own_header(spark):
+    d = tempfile.mkdtemp(prefix="vep-")
+    _write(d, "a b.txt", "#Location\tAllele\n1:5\tG\n")
+    _write(d, "b.txt", "## meta\n#Allele\tLocation\tNEW_AF\nT\t2:9\t0.1\n")
+    got = sorted((r.Location, r.Allele, r.NEW_AF) for r in read_vep_table(spark, d).collect())
+    assert got == [("1:5", "G", None), ("2:9", "T", "0.1")]
+    _write(d, "c.txt", "3:1\tC\n")
+    with pytest.raises(ValueError):
+        read_vep_table(spark, d)
+
+
 def test_sample_tables_tagged_by_file(spark):
     d = tempfile.mkdtemp(prefix="counts-")
     _write(d, "x/S1.chr1_counts.tsv", "key\tID\tALTcount\n1:5:/G\tS1\t1\n")
