@@ -33,6 +33,7 @@ class Rules:
     part of words in repeated three-word windows.
     max_symbols, max_shouted: most symbols and most double exclamation marks in a line.
     short_line: a line of fewer words must end a sentence.
+    notice_words: a boilerplate phrase fails lines of up to so many words; longer ones are prose that mentions it.
     max_lost: the largest part of a document that the line rules may remove.
     """
 
@@ -41,6 +42,7 @@ class Rules:
     max_symbols: int = 20
     max_shouted: int = 20
     short_line: int = 8
+    notice_words: int = 30
     max_lost: int = 50
 
 
@@ -83,12 +85,15 @@ def repeated_words(words: Column) -> Column:
 
 def keeps_line(line: Column, rules: Rules) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules."""
-    n = F.regexp_count(line, F.lit(WORD))
-    punctuated = (n >= rules.short_line) | line.rlike(SENTENCE_END)
-    prose = (100 * F.regexp_count(line, F.lit(SYMBOLS)) <= rules.max_symbols * n) & (
-        100 * F.regexp_count(line, F.lit("!!")) <= rules.max_shouted * n
-    )
-    return punctuated & prose & ~F.lower(line).rlike(BOILERPLATE)
+
+    def passes(n: Column) -> Column:
+        punctuated = (n >= rules.short_line) | line.rlike(SENTENCE_END)
+        prose = (100 * F.regexp_count(line, F.lit(SYMBOLS)) <= rules.max_symbols * n) & (
+            100 * F.regexp_count(line, F.lit("!!")) <= rules.max_shouted * n
+        )
+        return punctuated & prose & ((n > rules.notice_words) | ~F.lower(line).rlike(BOILERPLATE))
+
+    return bind(F.regexp_count(line, F.lit(WORD)), passes)
 
 
 def judge(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> DataFrame:
