@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierscope.llm.text import WORD, bind, text_or_empty
+from carrierscope.llm.text import WORD, bind, count_words, text_or_empty
 from carrierscope.sources.tables import read_table
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -100,14 +100,19 @@ def judge(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> Da
     """The documents with one more column, `quality`, a struct of measures and verdict.
 
     Its fields are n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    n_line_words (words in lines that pass), base_failed and kept. A null text
+    n_line_words (words in lines that pass), base_failed, kept and text (the
+    document without the lines that fail; blank lines stay). A null text
     counts as empty; empty texts fail. Rows are judged one by one, so repeated
     rows get the same verdict. A column named `quality` in the input is
     replaced; all others stay.
     """
     columns = [c for c in docs.columns if c != "quality"]
     text = text_or_empty(text_col)
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
+    lines = F.split(text, "\n")
+
+    def repeated_lines(x: Column) -> Column:
+        return bind(F.filter(x, lambda line: line.rlike(WORD)), lambda w: F.size(w) - F.size(F.array_distinct(w)))
+
     counts = docs.select(
         *columns,
         bind(
@@ -121,18 +126,17 @@ def judge(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> Da
         bind(
             lines,
             lambda x: F.struct(
-                (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-                F.aggregate(
-                    F.filter(x, lambda line: keeps_line(line, rules)),
-                    F.lit(0).cast("long"),
-                    lambda total, line: total + F.regexp_count(line, F.lit(WORD)),
-                ).alias("n_line_words"),
+                repeated_lines(x).cast("long").alias("n_dup_lines"),
+                bind(
+                    F.array_join(F.filter(x, lambda line: ~line.rlike(WORD) | keeps_line(line, rules)), "\n"),
+                    lambda passing: F.struct(count_words(passing).alias("n_words"), passing.alias("text")),
+                ).alias("passing"),
             ),
         ).alias("_lines"),
     )
     n, repeated = F.col("quality.n_words"), F.col("quality.n_repeat_words")
     failed = (n < rules.min_words) | (100 * repeated > rules.max_repeated * n)
-    enough = 100 * (n - F.col("_lines.n_line_words")) <= rules.max_lost * n
+    enough = 100 * (n - F.col("_lines.passing.n_words")) <= rules.max_lost * n
     return counts.select(
         *columns,
         F.struct(
@@ -141,9 +145,10 @@ def judge(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> Da
             F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             "_lines.n_dup_lines",
             "quality.n_repeat_words",
-            "_lines.n_line_words",
+            F.col("_lines.passing.n_words").alias("n_line_words"),
             failed.alias("base_failed"),
             (~failed & enough).alias("kept"),
+            "_lines.passing.text",
         ).alias("quality"),
     )
 
@@ -151,4 +156,4 @@ def judge(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> Da
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return judge(docs).select("doc_id", "quality.*")
+    return judge(docs).select("doc_id", "quality.*").drop("text")
