@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ BLANKS = re.compile(r"[^\S\n]+")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
 LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
 LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
 CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.I)
 
 
@@ -49,11 +51,58 @@ def one_line(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def unchunked(body: bytes) -> bytes:
+    """The body without its chunk sizes; a body that does not start with one stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        n = int(size[1], 16)
+        if not n:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + n])
+        at = size.end() + n + 2
+    return b"".join(parts) + body[at:] if parts else body
+
+
+def inflated(body: bytes, window: int) -> bytes:
+    """All members of compressed data, as far as they reach if the data is cut off."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(window)
+        try:
+            parts.append(member.decompress(body))
+        except zlib.error:
+            if not parts:
+                raise
+            break
+        body = member.unused_data
+    return b"".join(parts)
+
+
+def uncompressed(body: bytes, coding: str) -> bytes:
+    """The body without this content coding; one that was stored already decoded stays as it is."""
+    windows = {"gzip": [31], "x-gzip": [31], "deflate": [15, -15]}
+    for window in windows.get(coding, []):
+        try:
+            return inflated(body, window)
+        except zlib.error:
+            continue
+    if coding in ("br", "zstd"):
+        try:
+            return pa.CompressedInputStream(pa.BufferReader(body), {"br": "brotli"}.get(coding, coding)).read()
+        except OSError:
+            pass
+    return body
+
+
 def http_parts(block: bytes) -> tuple[dict[str, str], bytes]:
-    """Header fields, with names in lower case, and body of an HTTP response."""
+    """Header fields, with names in lower case, and body of an HTTP response, without transfer and content codings."""
     head, _, body = block.partition(b"\r\n\r\n")
     fields = (line.partition(":") for line in head.decode("latin-1").split("\r\n")[1:])
-    return {name.strip().lower(): value.strip() for name, _, value in fields}, body
+    fields = {name.strip().lower(): value.strip() for name, _, value in fields}
+    codings = [x.strip().lower() for n in ("content-encoding", "transfer-encoding") for x in fields.get(n, "").split(",")]
+    for coding in reversed(codings):
+        body = unchunked(body) if coding == "chunked" else uncompressed(body, coding)
+    return fields, body
 
 
 def decoded(fields: dict[str, str], body: bytes) -> str:
