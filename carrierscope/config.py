@@ -32,7 +32,7 @@ class Preset:
     """What one generation of the pipeline does differently.
 
     af_columns: frequency columns that decide rarity (None means every column
-        of the table whose name ends in AF, but for the overall maximum).
+        of the table whose name contains AF, but for the overall maximum).
     gene_lists: list names counted into n_lists (None means every list).
     dedupe: whether whole-row duplicates are removed before ranking.
     control_exclude_impacts: impacts dropped from control rows on top of

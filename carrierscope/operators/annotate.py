@@ -51,8 +51,8 @@ def annotation_counts(vep: DataFrame) -> DataFrame:
 
 
 def frequency_columns(vep: DataFrame) -> list[str]:
-    """The table's population frequency columns: names ending in AF, but for the overall maximum."""
-    return [c for c in vep.columns if c.endswith("AF") and c != "MAX_AF"]
+    """The table's population frequency columns: names that contain AF, but for the overall maximum."""
+    return [c for c in vep.columns if "AF" in c and c != "MAX_AF"]
 
 
 def clean_annotations(vep: DataFrame, af_columns=None) -> DataFrame:

@@ -120,11 +120,13 @@ def test_frq_conversion_first_and_all_alts(spark):
 
 def test_unknown_population_decides_rarity_and_distinct(spark):
     columns = ["Location", "Allele", "cohort", "Uploaded_variation", "Gene", "SYMBOL", "Feature", "Feature_type",
-               "IMPACT", "Consequence", "CADD_RAW", "CADD_PHRED", "AF", "NEW_AF", "MAX_AF"]
+               "IMPACT", "Consequence", "CADD_RAW", "CADD_PHRED", "AF", "NEW_AF", "MAX_AF", "NEW_AF_popmax"]
     row = ["1:5", "G", "case", "v", "g", "s", "f", "Transcript", "HIGH", "x", "1", "2", "0"]
-    vep = spark.createDataFrame([[*row, "0.2", "0.2"], [*row, "0.2", "0.2"], [*row, "-", "0.9"]], columns)
+    vep = spark.createDataFrame(
+        [[*row, "0.2", "0.2", "0"], [*row, "0.2", "0.2", "0"], [*row, "-", "0.9", "-"], [*row, "0", "0", "0.3"]], columns
+    )
     rows = A.classify_rarity(A.clean_annotations(A.dedupe_annotations(vep)))
-    assert sorted(r.rare2 for r in rows.collect()) == ["NOB", "false"]
+    assert sorted(r.rare2 for r in rows.collect()) == ["NOB", "false", "false"]
 
 
 def test_list_flags(spark):
