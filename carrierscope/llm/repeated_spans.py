@@ -1,11 +1,10 @@
 """Removes long word sequences that occurred earlier in the corpus.
 
-Runs of SEED words are the edges of a De Bruijn graph. Of the edges in any
+Candidates are found by winnowing. Of the runs of SEED words (edges) in any
 window of SPAN words the one with the smallest hash is its anchor, so equal
 windows have equal anchors and only every seventh edge needs to be gathered.
-Edges that occur once are dropped by a join; along each document the repeated
-ones that follow each other compact into paths, and only windows on such paths
-can have a copy. These are compared by their full word sequence: the source
+Anchors that occur once are dropped by a join, and only windows with a repeated
+anchor can have a copy. These are compared by their full word sequence: the source
 coordinates of each sequence's first occurrence tell which windows to keep.
 """
 
@@ -78,7 +77,7 @@ def repeated_paths(texts: DataFrame, span: int, seed: int) -> DataFrame:
 
 
 def path_windows(hashes: np.ndarray, path: list[int] | None, span: int, seed: int) -> np.ndarray:
-    """The starts of the windows whose anchor is on a repeated path."""
+    """The starts of the windows whose anchor is among the repeated ones of `path`."""
     if path is None:
         return np.empty(0, np.int32)
     edges, best = anchors(hashes, span, seed)
