@@ -32,8 +32,9 @@ from carrierscope.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-# A pair at the least similarity misses every band with a probability of 3e-6.
-BANDS, ROWS = 42, 6
+# The largest probability that a pair at the least similarity misses every band, and the samples that bands may use.
+MISS = 3e-6
+BAND_SAMPLES = 252
 # Sketches fold more samples than the bands need, and only of documents that share a bucket.
 SAMPLES = 1024
 SKETCH_BITS = 2048
@@ -46,7 +47,21 @@ _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2**32, SAMPLES, dtype=np.uint32)
 _STREAMS = _RANDOM.integers(0, 2**63, SAMPLES, dtype=np.uint64)
-_BAND_FACTORS = _STREAMS[:ROWS] * np.uint64(2) + np.uint64(1)
+_BAND_FACTORS = _STREAMS * np.uint64(2) + np.uint64(1)
+
+
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and of samples in each: the longest bands that still find pairs of this similarity."""
+    if not 5 <= percent <= 100:
+        raise ValueError(f"percent must be from 5 to 100, not {percent}")
+    shape = (0, 0)
+    for rows in range(1, BAND_SAMPLES + 1):
+        agree = (percent / 100) ** rows
+        bands = math.ceil(math.log(MISS) / math.log1p(-agree)) if agree < 1 else 1
+        if bands * rows > BAND_SAMPLES:
+            break
+        shape = (bands, rows)
+    return shape
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -69,9 +84,9 @@ def min_samples(shingles: np.ndarray, count: int) -> np.ndarray:
     return least
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    rows = min_samples(shingles, BANDS * ROWS).reshape(BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS
-    return mixed(rows.sum(axis=1, dtype=np.uint64) + _STREAMS[:BANDS]).view(np.int64)
+def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    samples = min_samples(shingles, bands * rows).reshape(bands, rows).astype(np.uint64) * _BAND_FACTORS[:rows]
+    return mixed(samples.sum(axis=1, dtype=np.uint64) + _STREAMS[:bands]).view(np.int64)
 
 
 def odd_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -109,14 +124,15 @@ def per_text(docs: DataFrame, schema: str, fields: Callable[[bytes], tuple]) ->
     return docs.mapInArrow(run, f"{full}, {schema}")
 
 
-def signatures(docs: DataFrame, words: int) -> DataFrame:
+def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: n_shingles, set_key (equal for equal sets) and bands; null for an empty set."""
+    bands, rows = band_shape(percent)
 
     def fields(text: bytes) -> tuple:
         shingles = shingle_set(text, words)
         if not len(shingles):
             return 0, None, None
-        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(shingles)
+        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), band_keys(shingles, bands, rows)
 
     return per_text(docs, "n_shingles long, set_key binary, bands array<long>", fields)
 
@@ -239,7 +255,7 @@ def near_copies(
     """One row per document: id, n_shingles, component_id, kept.
 
     Documents are linked if their shingle sets have a Jaccard similarity of
-    `percent` or more; component_id is the smallest id that a document reaches
+    `percent` (5 to 100) or more; component_id is the smallest id that a document reaches
     over links, itself included, and that document is the one kept. A null text
     counts as empty; a text without words has no shingles and no links. Rows
     that repeat an id should repeat its text and are marked alike. A null id is
@@ -247,7 +263,7 @@ def near_copies(
     are ignored. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    signed = stored(signatures(texts, words), "signatures")
+    signed = stored(signatures(texts, words, percent), "signatures")
     sets = (
         signed.where("id is not null and set_key is not null")
         .groupBy("set_key")
