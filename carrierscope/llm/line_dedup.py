@@ -2,7 +2,8 @@
 
 For each site, the pages that hold a line are divided by all pages of the site.
 A line above the boilerplate ratio is dropped from every page of that site,
-while the same line stays elsewhere.
+while the same line stays elsewhere. On a site of few pages, that ratio is less
+than a page, so there a line must be on most pages.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from carrierscope.sources.tables import read_table
 
 MAX_RATIO = 0.02
 MIN_PAGES = 5
+# Two pages with the same line may be copies of each other; from three on, a line on most pages is the site's own.
+SMALL_SITE_PAGES = 3
+SMALL_SITE_RATIO = 0.7
 
 
 def line_key(line: Column) -> Column:
@@ -38,11 +42,12 @@ def site_boilerplate(
         pages.select("site", F.explode(F.array_distinct(F.transform(lines, line_key))).alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("n_with"))
-        .where(F.col("n_with") >= min_pages)
+        .where(F.col("n_with") >= min(min_pages, SMALL_SITE_PAGES))
     )
     frequent = counts.alias("c").join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))
+    common = (F.col("n_with") >= min_pages) | (F.col("n_with") > F.lit(SMALL_SITE_RATIO) * F.col("n_pages"))
     return (
-        frequent.where(F.col("n_with") > F.lit(max_ratio) * F.col("n_pages"))
+        frequent.where(common & (F.col("n_with") > F.lit(max_ratio) * F.col("n_pages")))
         .groupBy("c.site")
         .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
     )
@@ -59,7 +64,8 @@ def drop_boilerplate(
     """One row per document: id, site, n_lines, n_dropped, text without boilerplate lines.
 
     n_lines counts the lines with a word. Blank lines stay. A line must be on
-    min_pages pages of its site at least, so that small sites keep their text.
+    min_pages pages of its site at least, or on three and most of the site's
+    pages, so that small sites lose their boilerplate and keep their text.
     A null site is a site of its own; a null text counts as empty; repeated
     rows count as pages of their own. Other columns are ignored.
     """
@@ -94,7 +100,8 @@ WITH lines AS (
     JOIN (SELECT source AS site, count(*) AS n_pages FROM documents GROUP BY site) ON source IS NOT DISTINCT FROM site
     WHERE worded
     GROUP BY source, key, n_pages
-    HAVING count(DISTINCT doc_id) >= 5 AND count(DISTINCT doc_id) > 0.02 * n_pages
+    HAVING count(DISTINCT doc_id) > 0.02 * n_pages
+       AND (count(DISTINCT doc_id) >= 5 OR count(DISTINCT doc_id) >= 3 AND count(DISTINCT doc_id) > 0.7 * n_pages)
 )
 SELECT doc_id, l.source,
        count(*) FILTER (worded) AS n_lines,
