@@ -163,7 +163,7 @@ def cadd_percentile(
     map-side), prefix-sum the per-bucket totals of a small bucket table,
     rank distinct scores within each score bucket, and join the rank back.
     The `imputed` score of rows without one can hold most of a chromosome; in
-    that join its rows are spread over `spread` keys by a hash of the variant.
+    that join its rows are spread over `spread` keys by a hash of the whole row.
     """
     by = list(by)
     counts = (
@@ -191,7 +191,7 @@ def cadd_percentile(
     missing = F.col(score) == imputed
     slots = F.when(missing, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
     ranks = ranks.withColumn("_slot", F.explode(slots))
-    slot = F.when(missing, F.pmod(F.xxhash64("variant_key"), F.lit(spread)).cast("int")).otherwise(F.lit(0))
+    slot = F.when(missing, F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int")).otherwise(F.lit(0))
     return rows.withColumn("_slot", slot).join(ranks, [*by, score, "_slot"], "left").drop("_slot")
 
 
