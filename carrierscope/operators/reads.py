@@ -28,9 +28,10 @@ def reference_length(cigar: F.Column) -> F.Column:
 
 def five_prime(pos: F.Column, cigar: F.Column, reverse: F.Column) -> F.Column:
     """Unclipped 5' end: pos minus the leading soft clip on the forward strand;
-    pos + reference length + trailing soft clip - 1 on the reverse strand."""
-    lead = F.coalesce(to_number(F.regexp_extract(cigar, r"^(\d+)S", 1), "long"), F.lit(0))
-    trail = F.coalesce(to_number(F.regexp_extract(cigar, r"(\d+)S$", 1), "long"), F.lit(0))
+    pos + reference length + trailing soft clip - 1 on the reverse strand.
+    A hard clip may lie outside the soft one; its bases don't count."""
+    lead = F.coalesce(to_number(F.regexp_extract(cigar, r"^(?:\d+H)?(\d+)S", 1), "long"), F.lit(0))
+    trail = F.coalesce(to_number(F.regexp_extract(cigar, r"(\d+)S(?:\d+H)?$", 1), "long"), F.lit(0))
     return F.when(reverse, pos + reference_length(cigar) + trail - 1).otherwise(pos - lead)
 
 
@@ -41,6 +42,12 @@ def base_quality_sum(qual: F.Column) -> F.Column:
     )
 
 
+def primary_reads(reads: DataFrame) -> DataFrame:
+    """Mapped reads, without secondary and supplementary alignments."""
+    flag = F.col("flag")
+    return reads.where(~_bit(flag, 4) & ~_bit(flag, 256) & ~_bit(flag, 2048))
+
+
 def mark_duplicates(reads: DataFrame, drop: bool = False) -> DataFrame:
     """Duplicate flag for every primary mapped read whose mate is one too
     (with `drop`, only the kept reads, without the flag).
@@ -52,10 +59,8 @@ def mark_duplicates(reads: DataFrame, drop: bool = False) -> DataFrame:
     grouped minimum (combined map-side, so a signature holding many
     fragments costs one row per task), joined back on the signature.
     """
-    flag = F.col("flag")
-    primary = reads.where(~_bit(flag, 4) & ~_bit(flag, 256) & ~_bit(flag, 2048))
-    reverse = _bit(flag, 16)
-    ends = primary.select(
+    reverse = _bit(F.col("flag"), 16)
+    ends = primary_reads(reads).select(
         "sample_id",
         "qname",
         "flag",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carrierscope.config import new_run_dir
+from carrierscope.operators import coverage as C
 from carrierscope.operators import reads as RD
 from carrierscope.operators import segments as S
 from carrierscope.plans.cohort import CASE_HITS_SQL, staged_job
@@ -46,6 +47,12 @@ def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return RD.mark_duplicates(Tables(spark, root).aligned_reads)
 
 
+def target_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of every gene's exome targets in every sample."""
+    t = Tables(spark, root)
+    return C.target_coverage(t.aligned_reads, t.region_lists.where("list_name = 'exome_targets'"))
+
+
 def sort_by_position(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Writes the position-sorted reads under `out_dir` and returns them ranked."""
     path = (out_dir or new_run_dir(spark, "sort_by_position")) + "/sorted"
@@ -101,8 +108,8 @@ with p as (
          case when (flag & 16) <> 0 then
            pos + coalesce((select sum(try_cast(regexp_extract(x, '(\d+)', 1) as bigint))
                            from unnest(regexp_extract_all(cigar, '\d+[MDN=X]')) u(x)), 0)
-               + coalesce(try_cast(regexp_extract(cigar, '(\d+)S$', 1) as bigint), 0) - 1
-         else pos - coalesce(try_cast(regexp_extract(cigar, '^(\d+)S', 1) as bigint), 0) end as five,
+               + coalesce(try_cast(regexp_extract(cigar, '(\d+)S(?:\d+H)?$', 1) as bigint), 0) - 1
+         else pos - coalesce(try_cast(regexp_extract(cigar, '^(?:\d+H)?(\d+)S', 1) as bigint), 0) end as five,
          (select sum(ascii(c) - 33) from unnest(string_split(qual, '')) u(c)) as q
   from (select distinct on (sample_id, qname, flag) * from p)
 ), pr as (

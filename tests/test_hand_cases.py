@@ -208,3 +208,12 @@ def test_mark_duplicates_signatures(spark):
                    ("c", 99): True, ("c", 147): True}
     kept = {r.qname for r in mark_duplicates(reads, drop=True).collect()}
     assert kept == {"b"}
+
+
+def test_hard_clip_outside_a_soft_clip(spark):
+    from carrierscope.operators.reads import five_prime
+
+    rows = [(100, "5H3S90M", False), (100, "3S90M", False), (100, "90M3S5H", True), (100, "5H90M", False)]
+    df = spark.createDataFrame(rows, "pos long, cigar string, reverse boolean")
+    ends = df.select(five_prime(F.col("pos"), F.col("cigar"), F.col("reverse"))).collect()
+    assert [x[0] for x in ends] == [97, 97, 192, 100]
