@@ -30,6 +30,7 @@ from carrierscope.operators.annotate import (
     join_gene_lists,
     join_pli,
 )
+from carrierscope.operators import case_control
 from carrierscope.operators.controls import (
     _draw_sql,
     carrier_rate_by_draw,
@@ -288,6 +289,12 @@ def gene_rates(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     return CohortJob(spark, root, work_dir=out).write_control_rates(out)
 
 
+def case_control_burden(spark: SparkSession, root: str) -> DataFrame:
+    """Tests every gene for more or fewer carriers of prioritised variants among cases than among controls."""
+    job = staged_job(spark, root, "case_control_burden")
+    return case_control.case_control_burden(job.carrier_hits, job.t.sample_roster)
+
+
 def prioritized_cases(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The flagship: runs the whole job into `out_dir` (a fresh folder under
     the shared directory if not given) and returns the final table."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carrierscope.config import new_run_dir
 from carrierscope.operators import genotypes as G
 from carrierscope.operators import prepare as P
+from carrierscope.operators import quality as Q
 from carrierscope.operators.left_align import left_align
 from carrierscope.sources import frq, vcf
 from carrierscope.sources.sinks import write_parquet, write_tsv
@@ -88,6 +89,16 @@ def merge_samples(spark: SparkSession, root: str) -> DataFrame:
     return G.merge_samples(calls, headers.select(F.explode("samples").alias("sample_id")))
 
 
+def sample_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Call rate, heterozygosity, depth and transitions of every sequenced sample, to find bad ones before merging."""
+    return Q.sample_quality_report(_lines(spark, root), stored_headers(spark, root))
+
+
+def site_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sites whose calls miss more often in one cohort or have an unlikely share of heterozygotes."""
+    return Q.site_quality_report(_lines(spark, root), Tables(spark, root).sample_roster, stored_headers(spark, root))
+
+
 # The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.
 
 _REC = """

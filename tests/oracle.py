@@ -57,6 +57,13 @@ def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6):
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
 
 
+def assert_close(got: tuple, expected: tuple, rel: float = 1e-9):
+    """Equal values, numbers within a relative error; null equals only null."""
+    assert len(got) == len(expected)
+    for a, b in zip(got, expected):
+        assert a == b or (None not in (a, b) and math.isclose(a, b, rel_tol=rel)), (got, expected)
+
+
 def assert_close_by_key(spark_df, expected: pd.DataFrame, key: list, value: str, rel_of_max: float = 1e-6):
     """Same keys; `value` within rel_of_max of the largest |value| per group of key[:-1]."""
     got = spark_df.toPandas()
