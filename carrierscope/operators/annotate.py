@@ -153,6 +153,7 @@ def cadd_percentile(
     bucket_width: float = 0.5,
     imputed: float = 0.0,
     spread: int = 256,
+    spread_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """percent_rank of `score` within each `by` group, rounded half up to 3 decimals.
 
@@ -163,7 +164,8 @@ def cadd_percentile(
     map-side), prefix-sum the per-bucket totals of a small bucket table,
     rank distinct scores within each score bucket, and join the rank back.
     The `imputed` score of rows without one can hold most of a chromosome; in
-    that join its rows are spread over `spread` keys by a hash of the whole row.
+    that join its rows are spread over `spread` keys by a hash of the columns
+    `spread_by`, or of the whole row if none are named.
     """
     by = list(by)
     counts = (
@@ -191,7 +193,7 @@ def cadd_percentile(
     missing = F.col(score) == imputed
     slots = F.when(missing, F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
     ranks = ranks.withColumn("_slot", F.explode(slots))
-    slot = F.when(missing, F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int")).otherwise(F.lit(0))
+    slot = F.when(missing, F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.lit(spread)).cast("int")).otherwise(F.lit(0))
     return rows.withColumn("_slot", slot).join(ranks, [*by, score, "_slot"], "left").drop("_slot")
 
 
@@ -226,7 +228,7 @@ def annotate(
     if stage_dir is not None:
         rows.write.mode("overwrite").parquet(stage_dir)
         rows = vep.sparkSession.read.parquet(stage_dir)
-    rows = cadd_percentile(rows)
+    rows = cadd_percentile(rows, spread_by=("variant_key",))
     return rows.select(*ANNOTATED_COLUMNS)
 
 

@@ -16,15 +16,19 @@ from carrierscope.config import ALL_LISTS
 from carrierscope.functions import chrom_of_key, pos_of_key, strip_chr
 
 BIN = 1_000_000
+# Bits of a key filter (8 MB in all), kept in rows of FILTER_WORDS 64-bit words.
+FILTER_BITS = 1 << 26
+FILTER_WORDS = 512
 
 
 def uploaded_site(col: str = "Uploaded_variation") -> list:
-    """chrom, pos, ref, alt parsed from CHROM_POS_REF/ALT."""
+    """chrom, pos, ref, alt parsed from CHROM_POS_REF/ALT; a contig's name may hold underscores itself."""
     c = F.col(col)
-    allele = F.split_part(c, F.lit("_"), F.lit(3))
+    place = F.substring_index(c, "_", -2)
+    allele = F.substring_index(c, "_", -1)
     return [
-        F.split_part(c, F.lit("_"), F.lit(1)).alias("chrom"),
-        F.split_part(c, F.lit("_"), F.lit(2)).try_cast("long").alias("pos"),
+        F.left(c, F.greatest(F.length(c) - F.length(place) - 1, F.lit(0))).alias("chrom"),
+        F.substring_index(place, "_", 1).try_cast("long").alias("pos"),
         F.substring_index(allele, "/", 1).alias("ref"),
         F.substring_index(allele, "/", -1).alias("alt"),
     ]
@@ -35,11 +39,42 @@ def best_score(scores: DataFrame, source: str, name: str, keys=("chrom", "pos",
     return scores.where(F.col("source") == source).groupBy(*keys).agg(F.max("score").alias(name))
 
 
+def _slot(keys: list[str]) -> list:
+    """Row, word and bit of a key in a filter."""
+    slot = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+    in_row = slot % (64 * FILTER_WORDS)
+    return [
+        F.floor(slot / (64 * FILTER_WORDS)).alias("_row"),
+        F.floor(in_row / 64).cast("int").alias("_word"),
+        (in_row % 64).cast("int").alias("_bit"),
+    ]
+
+
+def key_filter(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A bitmap of the rows' hashed keys, FILTER_BITS at most however many rows there are."""
+    words = rows.select(*_slot(keys)).groupBy("_row", "_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    by_place = F.map_from_entries(F.collect_list(F.struct("_word", "_bits")))
+    every = F.sequence(F.lit(0), F.lit(FILTER_WORDS - 1))
+    full = F.transform(every, lambda i: F.coalesce(F.try_element_at("_words", i), F.lit(0).cast("long")))
+    return words.groupBy("_row").agg(by_place.alias("_words")).select("_row", full.alias("_words"))
+
+
+def scores_near(scores: DataFrame, sites: DataFrame, keys: list[str]) -> DataFrame:
+    """The score rows whose keys occur in `sites`, and a few others.
+
+    Score tables cover whole genomes, annotations few of their sites. The filter is
+    small enough to go to every task, so only rows that may match are moved on.
+    """
+    row = scores.select("*", *_slot(keys)).join(F.broadcast(key_filter(sites, keys)), "_row")
+    return row.where("getbit(_words[_word], _bit) = 1").select(*scores.columns)
+
+
 def join_fathmm(ann: DataFrame, scores: DataFrame, fill: float | None = 0.0) -> DataFrame:
     """Every annotation row (repeats kept) with its non-coding and coding
     FATHMM score by chrom, pos, ref and alt; `fill` when absent."""
     rows = ann.select("Uploaded_variation", "Feature", "cohort", *uploaded_site())
     keys = ["chrom", "pos", "ref", "alt"]
+    scores = scores_near(scores.where(F.col("source").startswith("fathmm")), rows, keys)
     rows = rows.join(best_score(scores, "fathmm_noncoding", "fathmm_nc"), keys, "left")
     rows = rows.join(best_score(scores, "fathmm_coding", "fathmm_c"), keys, "left")
     if fill is not None:
@@ -57,7 +92,8 @@ def join_cadd(ann: DataFrame, scores: DataFrame) -> DataFrame:
     """Distinct annotated sites with the raw CADD score of (chrom, pos, alt);
     the reference allele is not compared; null if absent."""
     sites = ann.select(*uploaded_site()).distinct()
-    cadd = best_score(scores, "cadd", "cadd", ("chrom", "pos", "alt"))
+    keys = ["chrom", "pos", "alt"]
+    cadd = best_score(scores_near(scores.where("source = 'cadd'"), sites, keys), "cadd", "cadd", keys)
     return sites.join(cadd, ["chrom", "pos", "alt"], "left").select("chrom", "pos", "ref", "alt", "cadd")
 
 

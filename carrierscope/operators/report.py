@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from carrierscope.functions import kde_bandwidth
 
 GRID = 512
+# Cells per bandwidth that values are gathered in, and bandwidths beyond which a kernel counts as 0.
+CELLS = 512
+REACH = 6
 
 
 def cohort_report(hits: DataFrame) -> DataFrame:
@@ -102,20 +105,51 @@ def _bandwidth_expr() -> F.Column:
     return F.lit(0.9) * lo * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
 
 
+def _in_cells(weighted: DataFrame, group: list[str], value: str) -> DataFrame:
+    """The weights moved to the borders of cells CELLS times narrower than the bandwidth.
+
+    A value's weight is shared between both borders of its cell by its distance to
+    them, which changes no density by more than a millionth of a kernel's height.
+    The number of borders does not grow with the number of values.
+    """
+    place = F.col(value) * CELLS / F.col("_h")
+    low = F.floor(place)
+    borders = F.array(
+        F.struct(low.alias("cell"), (F.col("_w") * (low + 1 - place)).alias("w")),
+        F.struct((low + 1).alias("cell"), (F.col("_w") * (place - low)).alias("w")),
+    )
+    shared = weighted.select(*group, "_from", "_to", "_h", "_n", F.inline(borders)).where("w > 0")
+    cells = shared.groupBy(*group, "_from", "_to", "_h", "_n", "cell").agg(F.sum("w").alias("_w"))
+    return cells.withColumn(value, F.col("cell") * F.col("_h") / CELLS).drop("cell")
+
+
 def _density_on_grid(weighted: DataFrame, group: list[str], value: str) -> DataFrame:
     """Sum of Gaussian kernels of the (value, _w) rows at each of the GRID points.
 
-    Each distinct value row generates its GRID contributions with a generator
-    (no join between values and grid); the grouped sum combines them
-    map-side.
+    Values are gathered in cells first. Each cell adds to the points within REACH
+    bandwidths, and with no weight to all others, so that every point has a row.
     """
-    point = F.explode(F.sequence(F.lit(0), F.lit(GRID - 1))).alias("point")
+    weighted = _in_cells(weighted, group, value)
+    step = (F.col("_to") - F.col("_from")) / F.lit(GRID - 1)
+
+    def point(x: F.Column, otherwise: int) -> F.Column:
+        """The grid point next to x; with a grid of no width, `otherwise`."""
+        place = F.coalesce(F.round(F.try_divide(x - F.col("_from"), step)), F.lit(otherwise))
+        return F.least(F.greatest(place, F.lit(0)), F.lit(GRID - 1)).cast("int")
+
+    reach = REACH * F.col("_h")
+    near = F.sequence(point(F.col(value) - reach, 0), point(F.col(value) + reach, GRID - 1))
+    every = weighted.groupBy(*group, "_from", "_to", "_h", "_n").agg(F.first(value).alias(value)).select(
+        *group, value, F.lit(0.0).alias("_w"), "_from", "_to", "_h", "_n",
+        F.explode(F.sequence(F.lit(0), F.lit(GRID - 1))).alias("point"),
+    )
     x = F.col("_from") + F.col("point") * (F.col("_to") - F.col("_from")) / F.lit(GRID - 1)
     z = (x - F.col(value)) / F.col("_h")
     contrib = F.col("_w") * F.exp(-(z * z) / 2)
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
     return (
-        weighted.select(*group, value, "_w", "_from", "_to", "_h", "_n", point)
+        weighted.select(*group, value, "_w", "_from", "_to", "_h", "_n", F.explode(near).alias("point"))
+        .unionByName(every)
         .groupBy(*group, "point", "_from", "_to", "_h", "_n")
         .agg(F.sum(contrib).alias("_s"))
         .select(

@@ -8,6 +8,8 @@ summed as they are, not merged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,66 +108,34 @@ def ibd_pairs(segments: DataFrame, roster: DataFrame, category: str = "north") -
     )
 
 
-def category_pairs(segments: DataFrame, roster: DataFrame) -> DataFrame:
-    """IBD sharing between categories: segment count and total Mb per
-    unordered (category, category) pair of the two samples."""
-    cats = categories(roster)
-    ibd = segments.where(F.col("kind") == "ibd").select("id1", "id2", length_mb().alias("len_mb"))
-    ibd = ibd.join(cats.select(F.col("sample_id").alias("id1"), F.col("category").alias("c1")), "id1")
-    ibd = ibd.join(cats.select(F.col("sample_id").alias("id2"), F.col("category").alias("c2")), "id2")
-    return ibd.groupBy(F.least("c1", "c2").alias("category1"), F.greatest("c1", "c2").alias("category2")).agg(
-        F.count(F.lit(1)).alias("n_segments"), F.sum("len_mb").alias("total_mb")
-    )
+def high_burden_symbols(hits: DataFrame, above: int = 20, impacts=("HIGH", "MODERATE", "LOW")) -> DataFrame:
+    """symbol and n: symbols with more than `above` distinct (variant, sample, impact) among the hits."""
+    counted = hits.where(F.col("symbol").isNotNull() & F.col("impact").isin(*impacts))
+    counted = counted.select("symbol", "variant_key", "sample_id", "impact").distinct()
+    return counted.groupBy("symbol").agg(F.count("*").alias("n")).where(F.col("n") > above)
 
 
-def roh_ibd_summary(
-    segments: DataFrame, roster: DataFrame, category: str = "north", hits: DataFrame | None = None
-) -> DataFrame:
-    """The segment study as one long table (section, item, detail, value):
+def roh_ibd_summary(segments: DataFrame, roster: DataFrame, hits: DataFrame, category: str = "north") -> DataFrame:
+    """The segment study as one long table: part, item, label, mb, n, lod.
 
-    - 'roh_total': per sample (item) and category (detail), total HBD Mb;
-    - 'roh_class': per sample of `category` and size class, total Mb;
-    - 'roh_class_count': the same, number of segments;
-    - 'ibd_category_pairs': per category pair, number of IBD segments;
-    - 'ibd_pairs_in_category': per haplotype pair of `category`, total Mb;
-    - 'high_burden_gene' (when case hits are given): genes with more
-      than 20 distinct (variant, sample) pairs over HIGH, MODERATE and LOW.
+    - 'total': per sample (item) and category (label), all its HBD Mb;
+    - 'class': per sample of `category` and size class, Mb and number of segments;
+    - 'pair': every IBD segment within `category`: haplotype pair, chromosome, Mb and LOD;
+    - 'gene': symbols with more than 20 hits, and how many.
     """
-    parts = [
-        roh_totals(segments, roster).select(
-            F.lit("roh_total").alias("section"), F.col("id1").alias("item"),
-            F.col("category").alias("detail"), F.col("roh_mb").alias("value"),
-        ),
-        roh_by_class(segments, roster, category).select(
-            F.lit("roh_class").alias("section"), F.col("id1").alias("item"),
-            F.col("roh_class").alias("detail"), F.col("sum_mb").alias("value"),
-        ),
-        roh_by_class(segments, roster, category).select(
-            F.lit("roh_class_count").alias("section"), F.col("id1").alias("item"),
-            F.col("roh_class").alias("detail"), F.col("n_segments").cast("double").alias("value"),
-        ),
-        category_pairs(segments, roster).select(
-            F.lit("ibd_category_pairs").alias("section"), F.col("category1").alias("item"),
-            F.col("category2").alias("detail"), F.col("n_segments").cast("double").alias("value"),
+    parts = {
+        "total": roh_totals(segments, roster).select(F.col("id1").alias("item"), F.col("category").alias("label"), F.col("roh_mb").alias("mb")),
+        "class": roh_by_class(segments, roster, category).select(
+            F.col("id1").alias("item"), F.col("roh_class").alias("label"), F.col("sum_mb").alias("mb"), F.col("n_segments").alias("n")
         ),
-        ibd_pairs(segments, roster, category)
-        .groupBy("pair")
-        .agg(F.sum("len_mb").alias("value"))
-        .select(
-            F.lit("ibd_pairs_in_category").alias("section"), F.col("pair").alias("item"),
-            F.lit(category).alias("detail"), "value",
+        "pair": ibd_pairs(segments, roster, category).select(
+            F.col("pair").alias("item"), F.col("chrom").alias("label"), F.col("len_mb").alias("mb"), "lod"
         ),
+        "gene": high_burden_symbols(hits).select(F.col("symbol").alias("item"), "n"),
+    }
+    columns = {"item": "string", "label": "string", "mb": "double", "n": "long", "lod": "double"}
+    tables = [
+        rows.select(F.lit(part).alias("part"), *[(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()])
+        for part, rows in parts.items()
     ]
-    if hits is not None:
-        from carrierscope.operators.report import gene_burden
-
-        parts.append(
-            gene_burden(hits, ("HIGH", "MODERATE", "LOW"), min_total=20).select(
-                F.lit("high_burden_gene").alias("section"), F.col("gene").alias("item"),
-                F.lit("HIGH+MODERATE+LOW").alias("detail"), F.col("total").cast("double").alias("value"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.union, tables)

@@ -18,7 +18,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrierscope.config import PRESETS, Params, Preset, new_run_dir
+from carrierscope.config import ALL_LISTS, PRESETS, Params, Preset, new_run_dir
+from carrierscope.functions import numeric_or_zero, variant_key
 from carrierscope.operators.annotate import (
     ANNOTATE_COHORT_SQL,
     annotate,
@@ -27,7 +28,10 @@ from carrierscope.operators.annotate import (
     classify_rarity,
     clean_annotations,
     dedupe_annotations,
+    frequency_columns,
+    frequency_range,
     join_gene_lists,
+    join_list_flags,
     join_pli,
 )
 from carrierscope.operators import case_control
@@ -60,6 +64,10 @@ CURATED_COLUMNS = (
 )
 
 
+# A population that only newer releases of the annotator report.
+NEW_POPULATION = "gnomAD_MID_AF"
+
+
 class CohortJob:
     """Stages of the prioritisation over one table folder, built lazily."""
 
@@ -238,7 +246,7 @@ def rarity_classes(spark: SparkSession, root: str) -> DataFrame:
 def cadd_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """CADD percentile of each distinct annotation row within cohort and chromosome."""
     rows = clean_annotations(dedupe_annotations(Tables(spark, root).vep_annotations))
-    return cadd_percentile(rows).select("variant_key", "feature", "cohort", "chrom", "cadd_raw", "cadd_pct")
+    return cadd_percentile(rows, spread_by=("variant_key",)).select("variant_key", "feature", "cohort", "chrom", "cadd_raw", "cadd_pct")
 
 
 def lookup_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -248,6 +256,33 @@ def lookup_columns(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("feature", "gene", "cohort", "pli", "n_lists")
 
 
+def list_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct annotation row with one 0/1 column per gene list, and the number of lists."""
+    t = Tables(spark, root)
+    rows = dedupe_annotations(t.vep_annotations).select(
+        "cohort", variant_key("Location", "Allele").alias("variant_key"), F.col("Gene").alias("gene"), F.col("Feature").alias("feature")
+    )
+    rows = join_gene_lists(join_list_flags(rows, t.gene_list_members, ALL_LISTS), t.gene_list_members)
+    flags = [F.col(name).alias(name.lower()) for name in ALL_LISTS]
+    return rows.select("cohort", "variant_key", "gene", "feature", *flags, "n_lists")
+
+
+def release_rarity(vep: DataFrame) -> DataFrame:
+    """Rarity of every row of annotator files of any release, over all population columns found in them."""
+    named = vep.select("*", *[F.lit(None).alias(NEW_POPULATION)] if NEW_POPULATION not in vep.columns else [])
+    frequency = F.when(F.col(NEW_POPULATION).isNotNull(), numeric_or_zero(NEW_POPULATION))
+    rows = named.select(
+        "cohort",
+        F.col("Uploaded_variation").alias("uploaded_variation"),
+        F.col("Location").alias("location"),
+        F.col("Allele").alias("allele"),
+        F.col("Feature").alias("feature"),
+        frequency.alias("gnomad_mid_af"),
+        *frequency_range(frequency_columns(vep)),
+    )
+    return classify_rarity(rows)
+
+
 def annotate_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Ranked annotation rows of both cohorts; the job writes them per cohort."""
     return staged_job(spark, root, "annotate_cohort", keep_ranked=True).annotated
@@ -342,6 +377,14 @@ def curated_hits(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return curated
 
 
+LIST_FLAGS_SQL = f"""
+with v as (select distinct * from vep_annotations), m as (select distinct gene, list_name from gene_list_members)
+select v.cohort, regexp_replace(v.Location, '^chr', '') || ':/' || v.Allele as variant_key, v.Gene as gene, v.Feature as feature,
+       {", ".join(f"(select count(*) from m where m.gene = v.Gene and list_name = '{x}')::int as {x.lower()}" for x in ALL_LISTS)},
+       (select count(*) from m where m.gene = v.Gene)::int as n_lists
+from v
+"""
+
 # The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.
 
 _PRIORITIZED_SQL = f"""

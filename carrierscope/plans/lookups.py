@@ -57,10 +57,10 @@ def candidate_gene_calls(spark: SparkSession, root: str) -> DataFrame:
 
 # The same questions as DuckDB SQL over the tables as views; the tests compare the queries with them.
 
-_SITE = """split_part(Uploaded_variation, '_', 1) as chrom,
-       try_cast(split_part(Uploaded_variation, '_', 2) as bigint) as pos,
-       split_part(split_part(Uploaded_variation, '_', 3), '/', 1) as ref,
-       split_part(split_part(Uploaded_variation, '_', 3), '/', -1) as alt"""
+_SITE = """regexp_extract(Uploaded_variation, '^(.*)_[^_]*_[^_]*$', 1) as chrom,
+       try_cast(split_part(Uploaded_variation, '_', -2) as bigint) as pos,
+       split_part(split_part(Uploaded_variation, '_', -1), '/', 1) as ref,
+       split_part(split_part(Uploaded_variation, '_', -1), '/', -1) as alt"""
 
 JOIN_FATHMM_SQL = f"""
 with a as (select Uploaded_variation, Feature, cohort, {_SITE} from vep_annotations)

@@ -66,7 +66,7 @@ def rank_genes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_burden_genes(spark: SparkSession, root: str) -> DataFrame:
-    """Genes with more than 20 distinct (variant, sample) pairs over HIGH,
+    """Genes with more than 20 distinct (variant, sample, impact) over HIGH,
     MODERATE and LOW case hits before curation, which would remove LOW ones:
     the gene list of the segment study."""
     hits = staged_job(spark, root, "high_burden_genes").cohort_hits("case")

@@ -40,7 +40,7 @@ def roh_ibd_summary(spark: SparkSession, root: str) -> DataFrame:
     """The segment study of one category, with its list of genes that many case hits fall into."""
     t = Tables(spark, root)
     hits = staged_job(spark, root, "roh_ibd_summary").cohort_hits("case")
-    return S.roh_ibd_summary(t.hap_segments, t.sample_roster, "north", hits)
+    return S.roh_ibd_summary(t.hap_segments, t.sample_roster, hits)
 
 
 def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -82,6 +82,18 @@ where id1 in (select sample_id from {_CATS} where category = 'north')
 group by 1, 2
 """
 
+ROH_IBD_SUMMARY_SQL = f"""
+select 'total' as part, id1 as item, category as label, roh_mb as mb, null::bigint as n, null::double as lod from ({ROH_TOTALS_SQL}) t
+union all select 'class', id1, roh_class, sum_mb, n_segments, null from ({ROH_BY_CLASS_SQL}) c
+union all select 'pair', concat_ws('_', id1, hapid1, id2, hapid2), chrom, ("end" - start) / 1000000, null, lod
+from hap_segments
+where kind = 'ibd' and id1 in (select sample_id from {_CATS} where category = 'north')
+  and id2 in (select sample_id from {_CATS} where category = 'north')
+union all select 'gene', symbol, null, null, count(distinct (variant_key, sample_id, impact)), null from ({CASE_HITS_SQL}) h
+where symbol is not null and impact in ('HIGH', 'MODERATE', 'LOW')
+group by symbol having count(distinct (variant_key, sample_id, impact)) > 20
+"""
+
 HITS_IN_ROH_SQL = f"""
 with hits as (select distinct sample_id, variant_key, symbol, alt_count from ({CASE_HITS_SQL}) c)
 select h.sample_id, h.variant_key, h.symbol, h.alt_count, max(r.id1) is not null as in_roh, max(r.len_mb) as roh_mb,

@@ -10,48 +10,41 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _strings(names) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
 def read_vep_table(spark: SparkSession, paths, cohort: str | None = None) -> DataFrame:
     """Annotator tab output: '##' meta lines are dropped and the '#'-prefixed
-    header names the columns (trimmed). All values are read as text.
+    header names the columns (trimmed). All values are read as text, as written.
 
-    Every file is read by its own header; a column that some files lack is null
-    there. One header line per file reaches the driver, and each distinct
-    header gives one scan. Files without a header take the only one there is;
-    where headers differ they raise ValueError.
+    Every file is read by its own header, in one scan; a column that some files lack
+    is null there. Only the distinct headers, one per release of the annotator,
+    reach the driver. Files without a header take the only one there is; where
+    headers differ they raise ValueError.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.text(paths)
-    heads = (
-        lines.where(F.col("value").startswith("#") & ~F.col("value").startswith("##"))
-        .select("_metadata.file_path", "value")
-        .distinct()
-        .collect()
-    )
-    if not heads:
+    lines = spark.read.text([paths] if isinstance(paths, str) else list(paths))
+    path, value = F.col("_metadata.file_path"), F.col("value")
+    heads = lines.where(value.startswith("#") & ~value.startswith("##")).select(path.alias("path"), "value")
+    texts = [x.value for x in heads.groupBy("value").agg(F.min("path").alias("path")).orderBy("path", "value").collect()]
+    if not texts:
         raise ValueError("no '#' header line in the annotator output")
-    layouts: dict[tuple, list] = {}
-    for head in sorted(heads):
-        names = tuple(c.strip() for c in head.value.lstrip("#").split("\t"))
-        layouts.setdefault(names, []).append(head.file_path)
-    if len(layouts) > 1 and len({h.file_path for h in heads}) < len(lines.inputFiles()):
-        raise ValueError("files with different headers, and some without one")
-    reader = spark.read.option("sep", "\t").option("comment", "#")
-    tables = [(reader.schema(_strings(names)).csv(paths), files) for names, files in layouts.items()]
-    if len(tables) > 1:
-        tables = [(t.where(F.col("_metadata.file_path").isin(files)), files) for t, files in tables]
-    df = concat_tables(*[t for t, _ in tables])
-    if cohort is not None:
-        df = df.withColumn("cohort", F.lit(cohort))
-    return df
+    layouts = [[name.strip() for name in text.lstrip("#").split("\t")] for text in texts]
+    rows = lines.where(~value.startswith("#")).select(path.alias("path"), F.split("value", "\t").alias("fields"))
+    if len(layouts) == 1:
+        rows = rows.withColumn("layout", F.lit(0))
+    else:
+        of_file = heads.select("path", (F.array_position(F.lit(texts), F.col("value")) - 1).cast("int").alias("layout")).distinct()
+        if of_file.count() < len(lines.inputFiles()):
+            raise ValueError("files with different headers, and some without one")
+        rows = rows.join(of_file, "path")
+
+    def column(name: str) -> Column:
+        places = [layout.index(name) if name in layout else -1 for layout in layouts]
+        return F.get("fields", F.get(F.lit(places), "layout")).alias(name)
+
+    df = rows.select(*[column(name) for name in dict.fromkeys(sum(layouts, []))])
+    return df if cohort is None else df.withColumn("cohort", F.lit(cohort))
 
 
 def read_sample_tables(

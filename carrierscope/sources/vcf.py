@@ -72,10 +72,13 @@ def vcf_headers(text_lines: DataFrame) -> DataFrame:
 
 
 def _info_map(info: F.Column) -> F.Column:
+    """Key to value; of a key that repeats, the first entry counts."""
     entries = F.split(info, ";")
+    keys = F.transform(entries, lambda e: F.substring_index(e, "=", 1))
+    first = F.filter(entries, lambda e, i: F.array_position(keys, F.substring_index(e, "=", 1)) == i + 1)
     return F.map_from_entries(
         F.transform(
-            entries,
+            F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(first),
             lambda e: F.struct(
                 F.substring_index(e, "=", 1).alias("key"),
                 F.regexp_extract(e, r"^[^=]*=(.*)$", 1).alias("value"),

@@ -13,6 +13,7 @@ CASES = [
     ("rarity", P.rarity_classes, A.CLASSIFY_RARITY_SQL),
     ("percentile", P.cadd_percentiles, A.CADD_PERCENTILE_SQL),
     ("lookups", P.lookup_columns, A.JOIN_LOOKUPS_SQL),
+    ("list_flags", P.list_flags, P.LIST_FLAGS_SQL),
     ("annotate", P.annotate_cohort, A.ANNOTATE_COHORT_SQL),
     ("prioritize", P.prioritize_filter, P.PRIORITIZE_FILTER_SQL),
     ("carriers", P.carrier_table, P.JOIN_CARRIERS_SQL),

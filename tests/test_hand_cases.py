@@ -217,3 +217,24 @@ def test_hard_clip_outside_a_soft_clip(spark):
     df = spark.createDataFrame(rows, "pos long, cigar string, reverse boolean")
     ends = df.select(five_prime(F.col("pos"), F.col("cigar"), F.col("reverse"))).collect()
     assert [x[0] for x in ends] == [97, 97, 192, 100]
+
+
+def test_repeated_info_keys_keep_their_first_value(spark):
+    from carrierscope.sources.vcf import read_vcf_sites
+
+    line = "1\t5\t.\tA\tG\t30\tPASS\tDB;DP=1;DB;DP=2;AF=0.5=x"
+    df = spark.createDataFrame([("a.vcf", 1, line), ("a.vcf", 2, line.replace("DB;DP=1;", ""))], TEXT_LINES)
+    assert [x.info for x in read_vcf_sites(df).orderBy("line_no").collect()] == [
+        {"DB": "", "DP": "1", "AF": "0.5=x"}, {"DB": "", "DP": "2", "AF": "0.5=x"}
+    ]
+
+
+def test_contig_names_with_underscores(spark):
+    from carrierscope.operators.lookups import join_cadd, join_fathmm
+
+    site = ("chrUn_KI270742v1", 100, "A", "G")
+    ann = spark.createDataFrame([("chrUn_KI270742v1_100_A/G", "T1", "case"), ("1_7_C/T", "T2", "case")], "Uploaded_variation string, Feature string, cohort string")
+    scores = [("cadd", *site, 2.5), ("fathmm_coding", *site, 0.5), ("cadd", "2", 7, "C", "T", 1.0)]
+    scores = spark.createDataFrame(scores, "source string, chrom string, pos long, ref string, alt string, score double")
+    assert sorted(map(tuple, join_cadd(ann, scores).collect()), key=str) == [("1", 7, "C", "T", None), (*site, 2.5)]
+    assert sorted((x.feature, x.fathmm_nc, x.fathmm_c) for x in join_fathmm(ann, scores).collect()) == [("T1", 0.0, 0.5), ("T2", 0.0, 0.0)]

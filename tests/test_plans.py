@@ -68,3 +68,15 @@ def test_record_lines_stay_where_they_are(spark, query):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
     assert plan.count("text_lines.parquet") == 1
+
+
+@pytest.mark.parametrize("query", [lookups.join_cadd, lookups.join_fathmm], ids=lambda q: q.__name__)
+def test_only_scores_of_annotated_sites_move(spark, query):
+    """Scores meet the small filter of annotated sites before they are shuffled."""
+    df = query(spark, data_dir("sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    for at in [i for i, line in enumerate(plan) if "site_scores.parquet" in line]:
+        depth = plan[at].index("FileScan")
+        above = [line for line in reversed(plan[:at]) if len(line) - len(line.lstrip(" :+-")) < depth]
+        first = next(line for line in above if "Exchange hashpartitioning" in line or "BroadcastHashJoin [_row" in line)
+        assert "BroadcastHashJoin [_row" in first

@@ -1,5 +1,6 @@
 """Queries without a SQL statement, checked against their parts or against a direct computation."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from carrierscope.config import LEGACY_LISTS, PRESETS
@@ -8,24 +9,33 @@ from carrierscope.operators.annotate import af_name
 from carrierscope.plans import segments as P
 from carrierscope.plans.cohort import CohortJob
 from carrierscope.sources.tables import Tables
-from oracle import data_dir, rows_of
+from oracle import assert_same, data_dir, duck
 
 
-def test_segment_summary_sections_equal_their_queries(spark):
-    root = data_dir("sf0.01")
-    t = Tables(spark, root)
-    summary = P.roh_ibd_summary(spark, root)
-    totals = summary.where("section = 'roh_total'").select("item", "detail", "value").toPandas()
-    expected = S.roh_totals(t.hap_segments, t.sample_roster).select("id1", "category", "roh_mb").toPandas()
-    assert rows_of(totals, 9) == rows_of(expected, 9)
-    by_class = summary.where("section = 'roh_class_count'").select("item", "detail", "value").toPandas()
-    expected = S.roh_by_class(t.hap_segments, t.sample_roster).select(
-        "id1", "roh_class", F.col("n_segments").cast("double")
-    ).toPandas()
-    assert rows_of(by_class, 9) == rows_of(expected, 9)
-    pairs = summary.where("section = 'ibd_pairs_in_category'").agg(F.sum("value")).first()[0] or 0.0
-    direct = S.ibd_pairs(t.hap_segments, t.sample_roster).agg(F.sum("len_mb")).first()[0] or 0.0
-    assert abs(pairs - direct) < 1e-9
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_segment_study_equals_reference_sql(spark, folder):
+    root = data_dir(folder)
+    assert_same(P.roh_ibd_summary(spark, root), duck(root, P.ROH_IBD_SUMMARY_SQL))
+
+
+def test_segment_study_lists_symbols_above_20(spark):
+    """Made-up hits: 20 are too few, 21 enough; repeats and MODIFIER don't count, a second impact does."""
+    hits = [("TWENTY", f"v{i}", "S1", "LOW") for i in range(20)] * 2 + [("TWENTY", "v99", "S1", "MODIFIER")]
+    hits += [("MORE", f"v{i}", "S1", "HIGH") for i in range(20)] + [("MORE", "v1", "S1", "LOW")]
+    hits += [(None, f"v{i}", "S1", "HIGH") for i in range(30)]
+    hits = spark.createDataFrame(hits, "symbol string, variant_key string, sample_id string, impact string")
+    segments = spark.createDataFrame(
+        [("hbd", "S1", 1, "S1", 2, "1", 0, 6_000_000, 3.0, 1.0), ("ibd", "S1", 1, "S2", 2, "1", 0, 500_000, 4.0, 1.0)] * 2,
+        "kind string, id1 string, hapid1 int, id2 string, hapid2 int, chrom string, start long, `end` long, lod double, cm double",
+    )
+    roster = spark.createDataFrame([("S1", "north"), ("S2", "north"), ("S2", "north")], "sample_id string, category string")
+    assert sorted(map(tuple, S.roh_ibd_summary(segments, roster, hits).collect())) == [
+        ("class", "S1", "Long", 12.0, 2, None),
+        ("gene", "MORE", None, None, 21, None),
+        ("pair", "S1_1_S2_2", "1", 0.5, None, 4.0),
+        ("pair", "S1_1_S2_2", "1", 0.5, None, 4.0),
+        ("total", "S1", "north", 12.0, None, None),
+    ]
 
 
 def test_legacy_preset_settings(spark):
