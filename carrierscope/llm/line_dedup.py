@@ -2,8 +2,9 @@
 
 For each site, the pages that hold a line are divided by all pages of the site.
 A line above the boilerplate ratio is dropped from every page of that site,
-while the same line stays elsewhere. On a site of few pages, that ratio is less
-than a page, so there a line must be on most pages.
+while the same line stays elsewhere. Few pages say little about a ratio, so what
+counts is its lower confidence bound: two pages with the same line may be copies of
+each other, while three of four pages with it show a habit of the site.
 """
 
 from __future__ import annotations
@@ -15,19 +16,18 @@ from carrierscope.llm.text import WORD, bind, stored, text_or_empty
 from carrierscope.sources.tables import read_table
 
 MAX_RATIO = 0.02
-MIN_PAGES = 5
-# Two pages with the same line may be copies of each other; from three on, a line on most pages is the site's own.
-SMALL_SITE_PAGES = 3
-SMALL_SITE_RATIO = 0.7
+# Standard deviations between a line's pages and the lower bound of what to expect, for a confidence of 95%.
+CONFIDENCE = 1.67
+WHITE = " \t\n\x0b\x0c\r"
 
 
 def line_key(line: Column) -> Column:
     """Lines that differ only in outer white space are the same line."""
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(F.trim(line, F.lit(WHITE)))
 
 
 def site_boilerplate(
-    docs: DataFrame, text_col: str, site_col: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame, text_col: str, site_col: str, max_ratio: float = MAX_RATIO, confidence: float = CONFIDENCE
 ) -> DataFrame:
     """One row per site that has boilerplate: site, and the keys of its lines as an array.
 
@@ -42,12 +42,12 @@ def site_boilerplate(
         pages.select("site", F.explode(F.array_distinct(F.transform(lines, line_key))).alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("n_with"))
-        .where(F.col("n_with") >= min(min_pages, SMALL_SITE_PAGES))
+        .withColumn("expected", F.col("n_with") - confidence * F.sqrt("n_with"))
+        .where("expected > 0")
     )
     frequent = counts.alias("c").join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))
-    common = (F.col("n_with") >= min_pages) | (F.col("n_with") > F.lit(SMALL_SITE_RATIO) * F.col("n_pages"))
     return (
-        frequent.where(common & (F.col("n_with") > F.lit(max_ratio) * F.col("n_pages")))
+        frequent.where(F.col("expected") > F.lit(max_ratio) * F.col("n_pages"))
         .groupBy("c.site")
         .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
     )
@@ -59,17 +59,17 @@ def drop_boilerplate(
     text_col: str = "text",
     site_col: str = "source",
     max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
+    confidence: float = CONFIDENCE,
 ) -> DataFrame:
     """One row per document: id, site, n_lines, n_dropped, text without boilerplate lines.
 
-    n_lines counts the lines with a word. Blank lines stay. A line must be on
-    min_pages pages of its site at least, or on three and most of the site's
-    pages, so that small sites lose their boilerplate and keep their text.
+    n_lines counts the lines with a word. Blank lines stay. A line on n pages is
+    dropped if n less `confidence` standard deviations (the root of n) is still more
+    than `max_ratio` of the site's pages. One rule serves sites of all sizes.
     A null site is a site of its own; a null text counts as empty; repeated
     rows count as pages of their own. Other columns are ignored.
     """
-    known = stored(site_boilerplate(docs, text_col, site_col, max_ratio, min_pages), "site_boilerplate")
+    known = stored(site_boilerplate(docs, text_col, site_col, max_ratio, confidence), "site_boilerplate")
     pages = docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("of"), text_or_empty(text_col).alias("text"))
     joined = pages.join(known, F.col("of").eqNullSafe(F.col("site")), "left")
     lines = F.split("text", "\n")
@@ -91,7 +91,7 @@ def drop_boilerplate(
 # What `site_lines` returns, in DuckDB's SQL; lines are compared as text.
 SITE_LINES_SQL = r"""
 WITH lines AS (
-    SELECT doc_id, source, x.place, x.line, trim(x.line, ' ') AS key, regexp_matches(x.line, '[^\x20\x09-\x0D]') AS worded
+    SELECT doc_id, source, x.place, x.line, trim(x.line, concat(' ', chr(9), chr(10), chr(11), chr(12), chr(13))) AS key, regexp_matches(x.line, '[^\x20\x09-\x0D]') AS worded
     FROM (SELECT doc_id, source, string_split(coalesce(text, ''), chr(10)) AS l FROM documents),
          LATERAL (SELECT unnest(l) AS line, generate_subscripts(l, 1) AS place) x
 ), boilerplate AS (
@@ -100,8 +100,7 @@ WITH lines AS (
     JOIN (SELECT source AS site, count(*) AS n_pages FROM documents GROUP BY site) ON source IS NOT DISTINCT FROM site
     WHERE worded
     GROUP BY source, key, n_pages
-    HAVING count(DISTINCT doc_id) > 0.02 * n_pages
-       AND (count(DISTINCT doc_id) >= 5 OR count(DISTINCT doc_id) >= 3 AND count(DISTINCT doc_id) > 0.7 * n_pages)
+    HAVING count(DISTINCT doc_id) - 1.67 * sqrt(count(DISTINCT doc_id)) > 0.02 * n_pages
 )
 SELECT doc_id, l.source,
        count(*) FILTER (worded) AS n_lines,

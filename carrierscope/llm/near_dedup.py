@@ -291,7 +291,8 @@ def near_copies(
         links = new if links is None else links.union(new)
         found = components(links)
     of_set = sets.join(found, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
-    return signed.join(of_set, "set_key", "left").select(
+    of_set = of_set.withColumnRenamed("set_key", "of")
+    return signed.join(of_set, F.col("id").isNotNull() & (F.col("set_key") == F.col("of")), "left").select(
         F.col("id").alias(id_col),
         "n_shingles",
         F.coalesce("component", "id").alias("component_id"),

@@ -96,17 +96,8 @@ def keeps_line(line: Column, rules: Rules) -> Column:
     return bind(F.regexp_count(line, F.lit(WORD)), passes)
 
 
-def judge(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> DataFrame:
-    """The documents with one more column, `quality`, a struct of measures and verdict.
-
-    Its fields are n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    n_line_words (words in lines that pass), base_failed, kept and text (the
-    document without the lines that fail; blank lines stay). A null text
-    counts as empty; empty texts fail. Rows are judged one by one, so repeated
-    rows get the same verdict. A column named `quality` in the input is
-    replaced; all others stay.
-    """
-    columns = [c for c in docs.columns if c != "quality"]
+def judged(docs: DataFrame, text_col: str, rules: Rules) -> DataFrame:
+    """Two columns: `document`, a struct of all that the input has, and `quality` (see `judge`)."""
     text = text_or_empty(text_col)
     lines = F.split(text, "\n")
 
@@ -114,7 +105,8 @@ def judge(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> Da
         return bind(F.filter(x, lambda line: line.rlike(WORD)), lambda w: F.size(w) - F.size(F.array_distinct(w)))
 
     counts = docs.select(
-        *columns,
+        F.struct(*docs.columns).alias("document"),
+        text.alias("text"),
         bind(
             F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),
             lambda w: F.struct(
@@ -138,11 +130,11 @@ def judge(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> Da
     failed = (n < rules.min_words) | (100 * repeated > rules.max_repeated * n)
     enough = 100 * (n - F.col("_lines.passing.n_words")) <= rules.max_lost * n
     return counts.select(
-        *columns,
+        "document",
         F.struct(
             "quality.n_words",
             "quality.word_chars",
-            F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+            F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             "_lines.n_dup_lines",
             "quality.n_repeat_words",
             F.col("_lines.passing.n_words").alias("n_line_words"),
@@ -153,6 +145,27 @@ def judge(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> Da
     )
 
 
+def judge(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> DataFrame:
+    """The documents with one more column, `quality`, a struct of measures and verdict.
+
+    Its fields are n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_line_words (words in lines that pass), base_failed, kept and text (the
+    document without the lines that fail; blank lines stay). A null text
+    counts as empty; empty texts fail. Rows are judged one by one, so repeated
+    rows get the same verdict. A column of the input with that name, in any case, is
+    replaced; all others stay.
+    """
+    others = [c for c in docs.columns if c.lower() != "quality"]
+    return judged(docs, text_col, rules).select(*[F.col("document")[c].alias(c) for c in others], "quality")
+
+
+def drop_failing(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> DataFrame:
+    """The documents that pass, without their failing lines. All columns stay, whatever their names."""
+    good = judged(docs, text_col, rules).where("quality.kept")
+    columns = [F.col("quality.text") if c == text_col else F.col("document")[c] for c in docs.columns]
+    return good.select(*[x.alias(c) for x, c in zip(columns, docs.columns)])
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

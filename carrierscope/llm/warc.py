@@ -20,18 +20,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is not text of the page.
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.I | re.S)
-BREAKS = re.compile(
-    r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|header|hr|li|"
-    r"main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>",
-    re.I,
+# Elements whose content is not text of the page, and elements that end a line.
+HIDDEN = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "title")}
+BREAKS = frozenset(
+    "address article aside blockquote br dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr li main nav ol p pre section table td th tr ul".split()
 )
-TAG = re.compile(r"</?[a-z][^>]*>|<![^>]*>", re.I)
+MARK = re.compile(r"<(?:!--|([/!?]?)([a-z][^\s/>]*))", re.I)
 BLANKS = re.compile(r"[^\S\n]+")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
-LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+LANGUAGE = re.compile(r"""\blang\s*=\s*["']?([\w-]+)""", re.I)
+LINK = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+HEAD_END = re.compile(rb"\r?\n\r?\n")
 CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
 CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.I)
 
@@ -40,11 +39,49 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def plain_text(page: str) -> str:
-    """The page's visible text, one line per block, without blank lines."""
-    text = html.unescape(TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page))))
-    lines = (BLANKS.sub(" ", line).strip() for line in text.split("\n"))
-    return "\n".join(line for line in lines if line)
+class Page:
+    """What a page says: text (one line per block, without blank lines), title, language and links.
+
+    The page is read once from start to end. An element or comment that never closes
+    is looked for only once, so broken pages take no longer than others.
+    """
+
+    def __init__(self, page: str):
+        self.title: str | None = None
+        self.language: str | None = None
+        self.links: list[str] = []
+        pieces, at, never_closed = [], 0, set()
+        while mark := MARK.search(page, at):
+            pieces.append(page[at : mark.start()])
+            name = (mark[2] or "").lower()
+            end = page.find(">" if name else "-->", mark.end())
+            if end < 0:
+                # The rest is an open comment, or text with a stray bracket.
+                at = mark.start() if name else len(page)
+                break
+            at = end + (1 if name else 3)
+            if name in BREAKS or not name:
+                pieces.append("\n" if name else " ")
+            elif not mark[1]:
+                self.open_tag(name, page[mark.end() : end])
+                if name in HIDDEN and name not in never_closed:
+                    close = HIDDEN[name].search(page, at)
+                    if close is None:
+                        never_closed.add(name)
+                        continue
+                    if name == "title" and self.title is None:
+                        self.title = one_line(page[at : close.start()])
+                    pieces.append(" ")
+                    at = close.end()
+        pieces.append(page[at:])
+        lines = (BLANKS.sub(" ", line).strip() for line in html.unescape("".join(pieces)).split("\n"))
+        self.text = "\n".join(line for line in lines if line)
+
+    def open_tag(self, name: str, attributes: str) -> None:
+        if name == "a" and (link := LINK.search(attributes)):
+            self.links.append(one_line("".join(filter(None, link.groups()))))
+        elif name == "html" and self.language is None and (found := LANGUAGE.search(attributes)):
+            self.language = found[1]
 
 
 def one_line(text: str) -> str:
@@ -96,8 +133,8 @@ def uncompressed(body: bytes, coding: str) -> bytes:
 
 def http_parts(block: bytes) -> tuple[dict[str, str], bytes]:
     """Header fields, with names in lower case, and body of an HTTP response, without transfer and content codings."""
-    head, _, body = block.partition(b"\r\n\r\n")
-    fields = (line.partition(":") for line in head.decode("latin-1").split("\r\n")[1:])
+    head, body = (HEAD_END.split(block, maxsplit=1) + [b""])[:2]
+    fields = (line.rstrip("\r").partition(":") for line in head.decode("latin-1").split("\n")[1:])
     fields = {name.strip().lower(): value.strip() for name, _, value in fields}
     codings = [x.strip().lower() for n in ("content-encoding", "transfer-encoding") for x in fields.get(n, "").split(",")]
     for coding in reversed(codings):
@@ -117,16 +154,15 @@ def decoded(fields: dict[str, str], body: bytes) -> str:
 def derived(headers: dict[str, str], block: bytes) -> list[tuple[dict[str, str], bytes]]:
     """The metadata and the conversion record of one response, each as headers and block."""
     fields, body = http_parts(block)
-    page = decoded(fields, body)
+    page = Page(decoded(fields, body))
     source = headers.get("WARC-Record-ID", "")
-    title, language = TITLE.search(page), LANGUAGE.search(page)
-    facts = [("title", one_line(title[1]))] if title else []
-    facts += [("language", language[1])] if language else []
+    facts = [(name, value) for name, value in (("title", page.title), ("language", page.language)) if value is not None]
     facts += [(f"http-{name}", fields[name]) for name in ("content-type", "last-modified", "server") if name in fields]
-    kept = [(f"source-{n.lower()}", headers[n]) for n in ("WARC-Block-Digest", "WARC-Payload-Digest") if n in headers]
-    links = [("outlink", one_line("".join(x))) for x in LINK.findall(page)]
+    digests = {n: headers[n] for n in ("WARC-Block-Digest", "WARC-Payload-Digest") if n in headers}
+    kept = [(f"source-{name.lower()}", value) for name, value in digests.items()]
+    links = [("outlink", link) for link in page.links]
     about = "".join(f"{name}: {value}\r\n" for name, value in [*facts, *kept, *links]).encode()
-    text = plain_text(page).encode()
+    text = page.text.encode()
     out = []
     for kind, content, data in (("metadata", "application/warc-fields", about), ("conversion", "text/plain; charset=utf-8", text)):
         same = {n: headers[n] for n in ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID") if n in headers}
@@ -135,6 +171,7 @@ def derived(headers: dict[str, str], block: bytes) -> list[tuple[dict[str, str],
             "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>",
             "WARC-Refers-To": source,
             **same,
+            **{name.replace("WARC-", "WARC-Refers-To-"): value for name, value in digests.items()},
             "WARC-Block-Digest": digest(data),
             "Content-Type": content,
             "Content-Length": str(len(data)),
