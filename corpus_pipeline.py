@@ -7,7 +7,6 @@ or apply the functions of STAGES one by one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carrierscope.llm import bpe, exact_dedup, mixing, near_dedup, quality_rules
 from carrierscope.llm.text import stored
@@ -16,8 +15,7 @@ from carrierscope.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject, and from the others the lines that fail."""
-    good = quality_rules.judge(docs).where("quality.kept")
-    return good.withColumn("text", F.col("quality.text")).select(docs.columns)
+    return quality_rules.drop_failing(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
