@@ -2,6 +2,7 @@
 
 import pytest
 
+from carrierscope.operators import genotypes as G
 from carrierscope.plans import vcf as P
 from carrierscope.sources import frq
 from oracle import assert_same, data_dir, duck
@@ -27,3 +28,9 @@ CASES = [
 def test_matches_reference_sql(spark, folder, name, query, sql):
     root = data_dir(folder)
     assert_same(query(spark, root), duck(root, sql))
+
+
+def test_merge_in_small_sample_blocks(spark, monkeypatch):
+    monkeypatch.setattr(G, "SAMPLE_BLOCK", 3)
+    root = data_dir("odd")
+    assert_same(P.merge_samples(spark, root), duck(root, P.MERGE_SAMPLES_SQL))
