@@ -3,7 +3,9 @@
 Tests are done once per distinct row of counts, of which there are far fewer than genes
 or sites. Every table with the same margins becomes a row with its log probability,
 and the sum over the rows that are no more probable than the observed one is the p
-value. Nothing is collected and no count is too large for a single row.
+value. The p values are stored, so that Spark sees how few they are and takes them to
+the rows: most sites share the same counts, and would all meet in one task otherwise.
+The functions read their rows twice, which should therefore be cheap to read.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carrierscope.sources.sinks import stored
+
 # Up to here log factorials come from a list, above from Stirling's series, which is exact to a double there.
 _LISTED = 64
 # Probabilities this close to each other count as equal.
@@ -34,7 +38,7 @@ def _log_choose(n: Column, k: Column) -> Column:
 
 
 def _p_values(counts: DataFrame, cases: Column, seen: Column, weight, p: str) -> DataFrame:
-    """Adds `p` to the rows of `counts`, which must be distinct.
+    """Adds `p` to the rows of `counts`, which must be distinct, and stores them.
 
     `cases` lists the possible values, `seen` is the observed one, and weight(value)
     is the logarithm of a value's probability, up to a constant.
@@ -50,7 +54,8 @@ def _p_values(counts: DataFrame, cases: Column, seen: Column, weight, p: str) ->
     sums = listed.join(top, keys).groupBy(*keys).agg(
         F.sum(F.when(rare, relative)).alias("_rare"), F.sum(relative).alias("_all")
     )
-    return sums.select(*keys, F.greatest(F.least(F.col("_rare") / F.col("_all"), F.lit(1.0)), F.lit(SMALLEST)).alias(p))
+    value = F.greatest(F.least(F.col("_rare") / F.col("_all"), F.lit(1.0)), F.lit(SMALLEST))
+    return stored(sums.select(*keys, value.alias(p)), "p_values")
 
 
 def fisher_exact(rows: DataFrame, a: str, a_total: str, b: str, b_total: str, p: str = "p_value") -> DataFrame:

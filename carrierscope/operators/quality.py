@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carrierscope.functions import strip_chr, to_number
 from carrierscope.functions.columns import fields_from
 from carrierscope.functions.exact_tests import fisher_exact, hardy_weinberg_exact
+from carrierscope.sources.sinks import stored
 from carrierscope.sources.vcf import vcf_headers, vcf_records
 
 
@@ -124,6 +125,6 @@ def site_quality_report(text_lines: DataFrame, roster: DataFrame, headers: DataF
         F.count_if(control & (F.col("alts") == 1)).alias("het"),
         F.coalesce(F.sum(F.when(control, F.col("alts"))), F.lit(0)).cast("long").alias("copies"),
     )
-    tested = fisher_exact(sites, "cases_called", "cases", "controls_called", "controls", "missing_p")
+    tested = fisher_exact(stored(sites, "site_calls"), "cases_called", "cases", "controls_called", "controls", "missing_p")
     tested = hardy_weinberg_exact(tested, "het", "copies", "controls_called", "hwe_p")
     return tested.select(*site, "cases", "controls", "cases_called", "controls_called", "missing_p", "hwe_p")

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from carrierscope.config import new_run_dir
+
 
 def write_parquet(
     df: DataFrame,
@@ -28,6 +30,16 @@ def write_parquet(
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The table, written to the shared work folder and read back.
+
+    What follows restarts from there after a lost executor, and Spark knows the
+    table's true size when it plans the joins.
+    """
+    path = write_parquet(df, new_run_dir(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_tsv(
     df: DataFrame,
     path: str,

@@ -133,3 +133,9 @@ def test_genotypes_are_not_shuffled(spark):
     plan = vcf.sample_quality_report(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     calls = plan[: plan.index("Generate posexplode(slice")]
     assert calls.rindex("partial_count") > calls.rindex("Exchange")
+
+
+def test_sites_with_equal_counts_do_not_meet_in_one_task(spark):
+    """The few p values go to the sites; the sites are not shuffled by their counts."""
+    plan = vcf.site_quality_report(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
