@@ -27,7 +27,6 @@ BREAKS = frozenset(
     "header hr li main nav ol p pre section table td th tr ul".split()
 )
 MARK = re.compile(r"<(?:!--|([/!?]?)([a-z][^\s/>]*))", re.I)
-BLANKS = re.compile(r"[^\S\n]+")
 LANGUAGE = re.compile(r"""\blang\s*=\s*["']?([\w-]+)""", re.I)
 LINK = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HEAD_END = re.compile(rb"\r?\n\r?\n")
@@ -74,7 +73,7 @@ class Page:
                     pieces.append(" ")
                     at = close.end()
         pieces.append(page[at:])
-        lines = (BLANKS.sub(" ", line).strip() for line in html.unescape("".join(pieces)).split("\n"))
+        lines = (" ".join(line.split()) for line in html.unescape("".join(pieces)).split("\n"))
         self.text = "\n".join(line for line in lines if line)
 
     def open_tag(self, name: str, attributes: str) -> None:
