@@ -8,6 +8,7 @@ from carrierscope.config import new_run_dir
 from carrierscope.operators import coverage as C
 from carrierscope.operators import reads as RD
 from carrierscope.operators import segments as S
+from carrierscope.operators import shared_genome as G
 from carrierscope.plans.cohort import CASE_HITS_SQL, staged_job
 from carrierscope.sources.tables import Tables
 
@@ -43,6 +44,18 @@ def roh_ibd_summary(spark: SparkSession, root: str) -> DataFrame:
     return S.roh_ibd_summary(t.hap_segments, t.sample_roster, hits)
 
 
+def homozygosity_map(spark: SparkSession, root: str) -> DataFrame:
+    """Cases and controls that are homozygous by descent along the genome, with the genes there."""
+    t = Tables(spark, root)
+    return G.homozygosity_map(t.hap_segments, t.sample_roster, t.region_lists.where("list_name = 'exome_targets'"))
+
+
+def related_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Families of samples that share much of their genome by descent."""
+    t = Tables(spark, root)
+    return G.related_samples(t.hap_segments, t.sample_roster)
+
+
 def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return RD.mark_duplicates(Tables(spark, root).aligned_reads)
 
