@@ -49,6 +49,8 @@ from carrierscope.operators.prioritize import (
     join_control_rate,
     prioritize,
 )
+from carrierscope.operators.recessive import recessive_genes
+from carrierscope.operators.threshold_grid import threshold_grid
 from carrierscope.sources.sinks import write_parquet, write_tsv
 from carrierscope.sources.tables import Tables
 
@@ -330,6 +332,20 @@ def case_control_burden(spark: SparkSession, root: str) -> DataFrame:
     return case_control.case_control_burden(job.carrier_hits, job.t.sample_roster)
 
 
+def recessive_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Genes that prioritised variants may hit on both copies in one case."""
+    from carrierscope.plans.vcf import stored_headers
+
+    job = staged_job(spark, root, "recessive_genes")
+    return recessive_genes(job.cohort_hits("case"), job.t.text_lines, stored_headers(spark, root))
+
+
+def filter_settings(spark: SparkSession, root: str) -> DataFrame:
+    """What each of many filter settings would leave of both cohorts, to choose thresholds before a full run."""
+    job = staged_job(spark, root, "threshold_grid", keep_ranked=True)
+    return threshold_grid(job.annotated, job.t.allele_counts, job.t.sample_roster)
+
+
 def prioritized_cases(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The flagship: runs the whole job into `out_dir` (a fresh folder under
     the shared directory if not given) and returns the final table."""
@@ -471,3 +487,19 @@ select variant_key, gene, symbol, feature, impact, consequence, rare2, pli, n_li
        cadd_pct, sample_id, alt_count, rate, n_variants
 from k join s using (gkey)
 """
+
+FILTER_SETTINGS_SQL = f"""
+with grid as (
+  select * from (values (0.01::double), (0.05)) a(rare_at), (values (0.5::double), (0.7), (0.9)) b(min_pli),
+                (values (0.5::double), (0.7), (0.9)) c(min_cadd), (values (1), (2), (3)) d(min_lists), (values ('case'), ('control')) e(cohort)
+), hits as (
+  select r.*, c.sample_id from ({ANNOTATE_COHORT_SQL}) r join ({_CARRIERS_SQL}) c using (cohort, variant_key)
+  where impact <> 'MODIFIER' and feature_type = 'Transcript'
+)
+select g.rare_at, g.min_pli, g.min_cadd, g.min_lists, g.cohort, count(distinct h.variant_key) as variants,
+       count(distinct h.symbol) as symbols, count(distinct h.sample_id) as samples
+from grid g left join hits h
+  on g.cohort = h.cohort and case when g.rare_at = 0.01 then rare1 else rare2 end <> 'false'
+ and ((h.pli >= g.min_pli and h.cadd_pct >= g.min_cadd) or h.n_lists >= g.min_lists)
+group by all
+"""
