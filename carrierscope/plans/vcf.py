@@ -9,6 +9,7 @@ from carrierscope.config import new_run_dir
 from carrierscope.operators import genotypes as G
 from carrierscope.operators import prepare as P
 from carrierscope.operators import quality as Q
+from carrierscope.operators.export_vcf import export_cohort_vcf as export_vcf
 from carrierscope.operators.left_align import left_align
 from carrierscope.sources import frq, vcf
 from carrierscope.sources.sinks import write_parquet, write_tsv
@@ -300,3 +301,9 @@ def prepare_variants_counts(spark: SparkSession, root: str, out_dir: str | None
     headers = stored_headers(spark, root).where("samples is not null")
     write_parquet(P.carrier_counts(_lines(spark, root), _aligned(spark, root), headers), f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
+
+
+def export_cohort_vcf(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes one sorted VCF file per chromosome with the prepared calls of all samples, for the annotator."""
+    folder = (out_dir or new_run_dir(spark, "export_cohort_vcf")) + "/vcf"
+    return export_vcf(_lines(spark, root), _aligned(spark, root), stored_headers(spark, root), folder)
