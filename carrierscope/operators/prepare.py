@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carrierscope.functions import strip_chr, to_number
 from carrierscope.functions.columns import fields_from
-from carrierscope.operators.genotypes import SITE, fill_absent
+from carrierscope.operators.genotypes import SITE, dense_tasks, fill_absent
 from carrierscope.operators.left_align import left_align
 from carrierscope.sources.vcf import read_vcf_sites, record_genotypes, vcf_headers, vcf_records
 
@@ -120,8 +120,11 @@ def prepare_variants(
     headers = (vcf_headers(text_lines) if headers is None else headers).select("file_name", "samples")
     sites = read_vcf_sites(text_lines).where(F.col("qual") > min_qual)
     prepared = split_blocks(normalize_variants(sites, genome))
+    samples = headers.select(F.explode("samples").alias("sample_id"))
+    tasks = dense_tasks(prepared.join(headers, "file_name"), F.size("samples"), samples)
     calls = (
-        prepared.join(record_genotypes(text_lines).select(*RECORD, "gts"), RECORD)
+        prepared.repartition(tasks, *RECORD)
+        .join(record_genotypes(text_lines).select(*RECORD, "gts").repartition(tasks, *RECORD), RECORD)
         .join(headers, "file_name")
         .select(*SITE, *RECORD, "alt_index", "samples", F.posexplode("gts").alias("_i", "gt"))
         .withColumn("sample_id", F.get("samples", F.col("_i")))
@@ -136,12 +139,11 @@ def prepare_variants(
     }
     first = (
         calls.select(*SITE, "sample_id", *RECORD, "alt_index", F.struct(*[v.alias(k) for k, v in call.items()]).alias("_c"))
-        .repartition(*SITE)
+        .repartition(tasks, *SITE)
         .groupBy(*SITE, "sample_id")
         .agg(F.min_by("_c", F.struct(*RECORD, "alt_index")).alias("_c"))
         .select(*SITE, "sample_id", "_c.*")
     )
-    samples = headers.select(F.explode("samples").alias("sample_id"))
     return fill_absent(first, samples, {"gt": F.lit("0/0"), "alt_count": F.lit(0), "n_chr": F.lit(2)})
 
 

@@ -1,5 +1,7 @@
 """Hand-worked cases of variant preparation."""
 
+from pyspark.sql import functions as F
+
 from carrierscope.operators.prepare import normalize_variants, prepare_variants, split_blocks
 from carrierscope.operators.genotypes import decompose_blocks, filter_quality
 
@@ -74,6 +76,25 @@ def test_prepare_variants_dense_merge(spark):
     ]
 
 
+def test_more_sites_give_more_tasks_not_larger_ones(spark, monkeypatch):
+    from carrierscope.operators import genotypes
+    from carrierscope.sources.vcf import read_vcf_genotypes
+    from carrierscope.streaming.intake import TEXT_LINES
+
+    monkeypatch.setattr(genotypes, "CALLS_PER_TASK", 20, raising=False)
+    # Made-up VCF lines: 100 sites of one sample, and two samples without any.
+    head = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\t"
+    lines = [("a.vcf", 1, head + "S1"), ("b.vcf", 1, head + "S2\tS3")]
+    lines += [("a.vcf", i + 2, f"1\t{10 * i + 1}\t.\tA\tG\t50\tPASS\t.\tGT\t0/1") for i in range(100)]
+    lines = spark.createDataFrame(lines, TEXT_LINES)
+    samples = spark.createDataFrame([("S1",), ("S2",), ("S3",)], "sample_id string")
+    merged = genotypes.merge_samples(read_vcf_genotypes(lines, keep_site=True), samples)
+    for table in (prepare_variants(lines), merged):
+        shares = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(shares) == 300
+        assert max(shares) <= 60
+
+
 def test_a_shift_is_as_long_as_its_repeat(spark):
     # Runs of T longer than any first look to the left: one ends at G, one at an unknown base.
     genome = spark.createDataFrame(
